@@ -53,17 +53,23 @@ def us_commit_rows(commit_log: DataFrame, offsets: Mapping[int, str] = rules.US_
     return rows.where(F.col("author.tz_offset").isin(list(offsets)))
 
 
-def commit_mentions(commit_log: DataFrame, repo_languages: DataFrame,
+def commit_mentions(commit_log: DataFrame, repo_languages: DataFrame | None,
                     offsets: Mapping[int, str] = rules.US_OFFSET_ZONES,
-                    vocabulary: Sequence[str] = rules.TRACKED_LANGUAGES) -> DataFrame:
-    """One row per tracked language of each (US commit row, repository element)."""
+                    vocabulary: Sequence[str] = rules.TRACKED_LANGUAGES,
+                    tracked: DataFrame | None = None) -> DataFrame:
+    """One row per tracked language of each (US commit row, repository element).
+
+    ``tracked`` may pass an already materialised repository classification
+    (see ``extracts.tracked_repo_languages``) instead of ``repo_languages``.
+    """
     rows = us_commit_rows(commit_log, offsets).select(
         "commit",
         F.explode("repo_name").alias("repo"),
         dates.event_date(F.col("author.date")).alias("event_date"),
         places.offset_zone(F.col("author.tz_offset"), offsets).alias("timezone"),
     )
-    tracked = extracts.tracked_repo_languages(repo_languages, vocabulary)
+    if tracked is None:
+        tracked = extracts.tracked_repo_languages(repo_languages, vocabulary)
     return rows.join(tracked, "repo").select(
         "commit", "repo", "event_date", "timezone", F.explode("languages").alias("language")
     )
@@ -110,11 +116,13 @@ def _owned_questions(questions: DataFrame) -> DataFrame:
     return extracts.question_rows(questions).where(F.col("owner_user_id").isNotNull())
 
 
-def question_mentions(questions: DataFrame, qa_users: DataFrame) -> DataFrame:
+def question_mentions(questions: DataFrame, qa_users: DataFrame | None,
+                      askers: DataFrame | None = None) -> DataFrame:
     """One row per tag hit of a period question whose asker looks US-located.
 
     Hits are found before the join, and questions without any are dropped,
-    so only matched questions are shuffled.
+    so only matched questions are shuffled.  ``askers`` may pass an already
+    materialised ``extracts.user_zones`` table instead of ``qa_users``.
     """
     hits = matching.repeat_hits(_hit_columns(F.col("tags")))
     matched = _owned_questions(questions).select(
@@ -123,7 +131,9 @@ def question_mentions(questions: DataFrame, qa_users: DataFrame) -> DataFrame:
         "owner_user_id",
         hits.alias("hits"),
     ).where(F.size("hits") > 0)
-    askers = extracts.user_zones(qa_users).withColumnRenamed("id", "owner_user_id")
+    if askers is None:
+        askers = extracts.user_zones(qa_users)
+    askers = askers.withColumnRenamed("id", "owner_user_id")
     return matched.join(askers, "owner_user_id").select(
         "question_id", "event_date", "timezone", F.explode("hits").alias("language")
     )
