@@ -223,7 +223,7 @@ def normalize_wide(wide: DataFrame, key: str | None, dimension: str,
         elif dimension == "weekday":
             number = None
             for name, i in WEEKDAY_NUMBER.items():
-                test = k == name
+                test = k.cast("string") == name
                 number = F.when(test, str(i)) if number is None else number.when(test, str(i))
             bucket = F.coalesce(number, k.cast("string"))
         elif dimension == "day":

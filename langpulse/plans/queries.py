@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from langpulse import rules
 from langpulse.functions import dates
-from langpulse.operators import analysis, extracts, mentions, reports, reshape
+from langpulse.operators import analysis, extracts, mentions, reports, reshape, wide
+from langpulse.operators.joins import bounded_broadcast
 from langpulse.sources.tables import Tables
 
-QUESTION_ORDER = rules.QUESTION_REPORT_ORDER
-ZONE_ROW_ORDER_QUESTIONS = ("PST", "CST", "MST", "EST")
 
 
 def _counts(spark: SparkSession, folder: str, source: str) -> DataFrame:
@@ -142,33 +141,23 @@ def commit_all_reports(spark, folder):
 
 
 def commits_total_wide(spark, folder):
-    return reports.pivot_report(commits_total(spark, folder), None)
+    return wide.commit_wide(_counts(spark, folder, "commits"), "total")
 
 
 def commits_day_wide(spark, folder):
-    long = commits_by_day(spark, folder).withColumnRenamed("event_date", "date")
-    return reports.pivot_report(long, "date").orderBy("date")
+    return wide.commit_wide(_counts(spark, folder, "commits"), "day")
 
 
 def commits_month_wide(spark, folder):
-    return reports.pivot_report(commits_by_month(spark, folder), "month").orderBy("month")
+    return wide.commit_wide(_counts(spark, folder, "commits"), "month")
 
 
 def commits_weekday_wide(spark, folder):
-    return reports.pivot_report(commits_by_weekday(spark, folder), "weekday").orderBy("weekday")
-
-
-def _zone_order(order):
-    pos = None
-    for i, zone in enumerate(order):
-        test = F.col("timezone") == zone
-        pos = F.when(test, i) if pos is None else pos.when(test, i)
-    return pos
+    return wide.commit_wide(_counts(spark, folder, "commits"), "weekday")
 
 
 def commits_zone_wide(spark, folder):
-    wide = reports.pivot_report(commits_by_timezone(spark, folder), "timezone")
-    return wide.orderBy(_zone_order(rules.ZONE_ORDER))
+    return wide.commit_wide(_counts(spark, folder, "commits"), "timezone")
 
 
 def repo_activity_on_day(spark, folder, day: str = rules.SPIKE_DAY):
@@ -223,39 +212,23 @@ def question_nested_counts(spark, folder):
 
 
 def questions_total_wide(spark, folder):
-    wide = reports.pivot_report(questions_total(spark, folder), None, QUESTION_ORDER, fill_zero=False)
-    return wide.select(F.lit("Number Per Year").alias("label"), *wide.columns)
+    return wide.question_wide(_counts(spark, folder, "questions"), "total")
 
 
 def questions_day_wide(spark, folder):
-    long = questions_by_day(spark, folder).withColumnRenamed("event_date", "date")
-    wide = reports.pivot_report(long, "date", QUESTION_ORDER, fill_zero=False)
-    axis = reshape.day_axis(spark).select("date")
-    return axis.join(wide, "date", "left").orderBy("date")
+    return wide.question_wide(_counts(spark, folder, "questions"), "day")
 
 
 def questions_month_wide(spark, folder):
-    counts = _counts(spark, folder, "questions")
-    wide = reports.pivot_report(reports.by_month(counts), "month", QUESTION_ORDER, fill_zero=False)
-    axis = reshape.labelled_axis(spark, rules.MONTH_NAMES).select((F.col("pos") + 1).alias("month"))
-    months = axis.join(wide, "month", "left")
-    total_row = reports.pivot_report(reports.total(counts), None, QUESTION_ORDER, fill_zero=False)
-    total_row = total_row.select(F.lit(None).cast("int").alias("month"), *total_row.columns)
-    return months.unionByName(total_row).orderBy(F.asc_nulls_last("month"))
+    return wide.question_wide(_counts(spark, folder, "questions"), "month")
 
 
 def questions_weekday_wide(spark, folder):
-    wide = reports.pivot_report(questions_by_weekday(spark, folder), "day_name", QUESTION_ORDER,
-                                fill_zero=False)
-    axis = reshape.labelled_axis(spark, rules.WEEKDAY_NAMES).select("pos", F.col("label").alias("day_name"))
-    return axis.join(wide, "day_name", "left").orderBy("pos").drop("pos")
+    return wide.question_wide(_counts(spark, folder, "questions"), "weekday")
 
 
 def questions_zone_wide(spark, folder):
-    wide = reports.pivot_report(questions_by_timezone(spark, folder), "timezone", QUESTION_ORDER,
-                                fill_zero=False)
-    axis = reshape.labelled_axis(spark, ZONE_ROW_ORDER_QUESTIONS).select("pos", F.col("label").alias("timezone"))
-    return axis.join(wide, "timezone", "left").orderBy("pos").drop("pos")
+    return wide.question_wide(_counts(spark, folder, "questions"), "timezone")
 
 
 def questions_by_timezone_clean(spark, folder):
@@ -271,7 +244,7 @@ def questions_by_timezone_clean(spark, folder):
     askers = t.qa_users.select(F.col("id").alias("owner_user_id"),
                                places.last_word(F.col("location")).alias("state"))
     lookup = extracts.state_zone_lookup(t.state_zones)
-    zoned = askers.join(extracts.bounded_broadcast(lookup), "state")
+    zoned = askers.join(bounded_broadcast(lookup), "state")
     per_zone = per_asker.join(zoned, "owner_user_id").groupBy("timezone").agg(
         *[F.sum(n).alias(n) for n in names])
     return mentions.unpivot_counts(per_zone, ["timezone"],
@@ -311,30 +284,23 @@ def _job_buckets(spark, folder):
 
 
 def jobs_total_wide(spark, folder):
-    return _job_buckets(spark, folder).agg(*reports.flag_cells(rules.TRACKED_LANGUAGES))
+    return wide.job_wide(_job_buckets(spark, folder), "total")
 
 
 def jobs_day_wide(spark, folder):
-    cells = reports.flag_cells(rules.TRACKED_LANGUAGES)
-    wide = _job_buckets(spark, folder).groupBy(F.col("event_date").alias("date")).agg(*cells)
-    return wide.select(*[rules.column_name(v) for v in rules.TRACKED_LANGUAGES], "date").orderBy("date")
+    return wide.job_wide(_job_buckets(spark, folder), "day")
 
 
 def jobs_month_wide(spark, folder):
-    month = dates.month_number(F.col("event_date")).alias("month")
-    return _job_buckets(spark, folder).groupBy(month).agg(
-        *reports.flag_cells(rules.TRACKED_LANGUAGES)).orderBy("month")
+    return wide.job_wide(_job_buckets(spark, folder), "month")
 
 
 def jobs_weekday_wide(spark, folder):
-    weekday = dates.weekday_number(F.col("event_date")).alias("weekday")
-    return _job_buckets(spark, folder).groupBy(weekday).agg(
-        *reports.flag_cells(rules.TRACKED_LANGUAGES)).orderBy("weekday")
+    return wide.job_wide(_job_buckets(spark, folder), "weekday")
 
 
 def jobs_zone_wide(spark, folder):
-    buckets = _job_buckets(spark, folder).where(F.col("timezone").isNotNull())
-    return buckets.groupBy("timezone").agg(*reports.flag_cells(rules.TRACKED_LANGUAGES)).orderBy("timezone")
+    return wide.job_wide(_job_buckets(spark, folder), "timezone")
 
 
 # ------------------------------------------------------- cross-source
@@ -397,3 +363,14 @@ def calendar_axis(spark, folder):
 
 def unpivot_report(spark, folder):
     return reshape.unpivot_report(commits_month_wide(spark, folder), "month")
+
+
+def normalize_reports(spark, folder):
+    """The fifteen wide reports brought to one layout (see ``wide.normalized_reports``)."""
+    return wide.normalized_reports(_counts(spark, folder, "commits"), _counts(spark, folder, "questions"),
+                                   _job_buckets(spark, folder))
+
+
+def dashboard_data(spark, folder):
+    """The fifteen chart data sets as JSON records, three sources by five dimensions."""
+    return wide.chart_records(normalize_reports(spark, folder))
