@@ -7,6 +7,7 @@ counts:
   must equal a tracked name; each language at most once.
 * questions: every tag is searched for every keyword as a lower-case
   substring, hits are not deduplicated, and a whole tag ``c`` weighs ten.
+  Tags are exploded into rows first, so each test is a plain ``contains``.
 * jobs: comma-separated skills, stripped and lower-cased, must equal a
   tracked name (or an alias); each language at most once.
 
@@ -49,43 +50,33 @@ def is_tracked_name(name: Column, vocabulary: Sequence[str] = rules.TRACKED_LANG
 # -------------------------------------------------------------- questions
 
 
-def count_tags_containing(lower_tags: Column, needle: str, delimiter: str = "|") -> Column:
-    """Number of delimited tags that contain ``needle`` as a substring."""
-    d = regex_literal(delimiter)
-    pattern = f"[^{d}]*{regex_literal(needle)}[^{d}]*"
-    return F.regexp_count(lower_tags, F.lit(pattern))
-
-
-def count_whole_tags(lower_tags: Column, tag: str, delimiter: str = "|") -> Column:
-    """Number of delimited tags equal to ``tag`` once surrounding white space is stripped."""
-    d = regex_literal(delimiter)
-    pattern = f"(?:^|{d}){_WS}*{regex_literal(tag)}{_WS}*(?={d}|$)"
-    return F.regexp_count(lower_tags, F.lit(pattern))
+def split_tags(tags: Column, delimiter: str = "|") -> Column:
+    """Lower-cased tags of a delimited tag string; NULL for NULL text."""
+    return F.split(F.lower(tags), regex_literal(delimiter))
 
 
 def tag_hit_counts(
-    tags: Column,
+    tag: Column,
     keywords: Sequence[str] = rules.QUESTION_KEYWORDS,
     aliases: Mapping[str, str] = rules.QUESTION_ALIASES,
     whole_tag: str | None = rules.QUESTION_WHOLE_TAG,
     whole_tag_weight: int = rules.QUESTION_WHOLE_TAG_WEIGHT,
-    delimiter: str = "|",
 ) -> dict[str, Column]:
-    """Hits per reported language in a delimited tag string, as integer columns.
+    """Hits per reported language in one lower-cased tag, as integer columns.
 
-    For every tag and keyword, a keyword that is a substring of the lower-cased
-    tag is one hit for the language it reports as.  A tag equal to
-    ``whole_tag`` after stripping adds ``whole_tag_weight`` hits.  NULL tags
-    give zero everywhere.
+    Every keyword that is a substring of the tag is one hit for the language
+    it reports as (so ``javascript`` also hits java, and ``mysql`` sql).  A
+    tag equal to ``whole_tag`` once stripped of white space adds
+    ``whole_tag_weight`` hits.  Hits over a question's tags are summed, never
+    deduplicated.
     """
-    lower_tags = F.lower(F.coalesce(tags, F.lit("")))
     counts: dict[str, Column] = {}
     for keyword in keywords:
         language = aliases.get(keyword, keyword)
-        hit = count_tags_containing(lower_tags, keyword, delimiter)
+        hit = tag.contains(keyword).cast("int")
         counts[language] = counts[language] + hit if language in counts else hit
     if whole_tag is not None:
-        hit = count_whole_tags(lower_tags, whole_tag, delimiter) * F.lit(whole_tag_weight)
+        hit = F.when(strip_ws(tag) == whole_tag, whole_tag_weight).otherwise(0)
         counts[whole_tag] = counts[whole_tag] + hit if whole_tag in counts else hit
     return counts
 

@@ -101,36 +101,37 @@ def commit_mention_counts(commit_log: DataFrame, repo_languages: DataFrame,
 # -------------------------------------------------------------- questions
 
 
-def _hit_columns(tags: Column) -> dict[str, Column]:
-    return matching.tag_hit_counts(tags)
-
-
 def question_tag_hits(questions: DataFrame) -> DataFrame:
     """Each question once, with the sorted multiset of its tag hits."""
     distinct = questions.select("id", "tags").dropDuplicates(["id"])
-    hits = matching.repeat_hits(_hit_columns(F.col("tags")))
+    per_tag = F.transform(matching.split_tags(F.col("tags")),
+                          lambda tag: matching.repeat_hits(matching.tag_hit_counts(tag)))
+    hits = F.array_sort(F.flatten(per_tag))
     return distinct.select("id", hits.alias("hits")).where(F.size("hits") > 0)
 
 
-def _owned_questions(questions: DataFrame) -> DataFrame:
-    return extracts.question_rows(questions).where(F.col("owner_user_id").isNotNull())
+def _question_tags(questions: DataFrame, *columns: str) -> DataFrame:
+    """One row per tag of each period question with an asker (repeated rows kept)."""
+    owned = extracts.question_rows(questions).where(F.col("owner_user_id").isNotNull())
+    return owned.select(
+        *columns, "owner_user_id",
+        dates.event_date(F.col("creation_date")).alias("event_date"),
+        F.explode(matching.split_tags(F.col("tags"))).alias("tag"),
+    )
 
 
 def question_mentions(questions: DataFrame, qa_users: DataFrame | None,
                       askers: DataFrame | None = None) -> DataFrame:
     """One row per tag hit of a period question whose asker looks US-located.
 
-    Hits are found before the join, and questions without any are dropped,
-    so only matched questions are shuffled.  ``askers`` may pass an already
-    materialised ``extracts.user_zones`` table instead of ``qa_users``.
+    Hits are found before the join, and tags without any are dropped, so only
+    matched tags are shuffled.  ``askers`` may pass an already materialised
+    ``extracts.user_zones`` table instead of ``qa_users``.
     """
-    hits = matching.repeat_hits(_hit_columns(F.col("tags")))
-    matched = _owned_questions(questions).select(
-        F.col("id").alias("question_id"),
-        dates.event_date(F.col("creation_date")).alias("event_date"),
-        "owner_user_id",
-        hits.alias("hits"),
-    ).where(F.size("hits") > 0)
+    tags = _question_tags(questions, "id")
+    hits = matching.repeat_hits(matching.tag_hit_counts(F.col("tag")))
+    matched = tags.select(F.col("id").alias("question_id"), "event_date", "owner_user_id",
+                          hits.alias("hits")).where(F.size("hits") > 0)
     if askers is None:
         askers = extracts.user_zones(qa_users)
     askers = askers.withColumnRenamed("id", "owner_user_id")
@@ -142,25 +143,21 @@ def question_mentions(questions: DataFrame, qa_users: DataFrame | None,
 def question_mention_counts(questions: DataFrame, qa_users: DataFrame) -> DataFrame:
     """Question mentions counted per day, zone and language.
 
-    Hits are summed per (asker, day) before the asker join, so a prolific
-    asker is a single row per day on the shuffle.
+    Tag hits are summed per (asker, day) before the asker join -- map-side,
+    in the same stage as the scan -- so a prolific asker is a single row per
+    day on the shuffle.
     """
-    hit_cols = _hit_columns(F.col("tags"))
+    hit_cols = matching.tag_hit_counts(F.col("tag"))
     names = {lang: rules.column_name(lang) for lang in hit_cols}
+    per_tag = _question_tags(questions).select(
+        "owner_user_id", "event_date", *[c.alias(names[lang]) for lang, c in hit_cols.items()])
+    per_asker_day = per_tag.groupBy("owner_user_id", "event_date").agg(
+        *[F.sum(name).alias(name) for name in names.values()])
     total = None
-    for c in hit_cols.values():
-        total = c if total is None else total + c
-    matched = _owned_questions(questions).select(
-        "owner_user_id",
-        dates.event_date(F.col("creation_date")).alias("event_date"),
-        *[c.alias(names[lang]) for lang, c in hit_cols.items()],
-        total.alias("hits"),
-    ).where(F.col("hits") > 0)
-    per_asker_day = matched.groupBy("owner_user_id", "event_date").agg(
-        *[F.sum(name).alias(name) for name in names.values()]
-    )
+    for name in names.values():
+        total = F.col(name) if total is None else total + F.col(name)
     askers = extracts.user_zones(qa_users).withColumnRenamed("id", "owner_user_id")
-    per_zone_day = per_asker_day.join(askers, "owner_user_id").groupBy(
+    per_zone_day = per_asker_day.where(total > 0).join(askers, "owner_user_id").groupBy(
         "event_date", "timezone"
     ).agg(*[F.sum(name).alias(name) for name in names.values()])
     return unpivot_counts(per_zone_day, ["event_date", "timezone"], names)

@@ -32,7 +32,9 @@ TAG_CASES = [
 
 def test_tag_hits(spark):
     df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(TAG_CASES)], "i int, tags string")
-    hits = matching.repeat_hits(matching.tag_hit_counts(F.col("tags")))
+    per_tag = F.transform(matching.split_tags(F.col("tags")),
+                          lambda tag: matching.repeat_hits(matching.tag_hit_counts(tag)))
+    hits = F.coalesce(F.array_sort(F.flatten(per_tag)), F.array().cast("array<string>"))
     got = {r.i: r.hits for r in df.select("i", hits.alias("hits")).collect()}
     for i, (_, expected) in enumerate(TAG_CASES):
         assert Counter(got[i]) == Counter(expected), TAG_CASES[i]
