@@ -65,8 +65,10 @@ def question_wide(counts: DataFrame, dimension: str) -> DataFrame:
         wide = pivot(reports.by_month(counts), "month")
         axis = reshape.labelled_axis(spark, rules.MONTH_NAMES).select(
             (F.col("pos") + 1).alias("month"))
-        total_row = pivot(reports.total(counts), None)
-        total_row = total_row.select(F.lit(None).cast("int").alias("month"), *total_row.columns)
+        # The total row sums the month rows (the same aggregate, reused), not a second pass.
+        cells = [c for c in wide.columns if c != "month"]
+        total_row = wide.agg(*[F.sum(c).cast("bigint").alias(c) for c in cells]).select(
+            F.lit(None).cast("int").alias("month"), *cells)
         return (axis.join(wide, "month", "left").unionByName(total_row)
                 .orderBy(F.asc_nulls_last("month")))
     if dimension == "weekday":
@@ -102,12 +104,54 @@ def job_wide(buckets: DataFrame, dimension: str) -> DataFrame:
     raise ValueError(dimension)
 
 
-# Key column of each source's wide report per dimension.
-SOURCE_KEYS = {
-    "commits": KEYS,
-    "questions": {**KEYS, "weekday": "day_name"},
-    "jobs": KEYS,
-}
+LANGUAGE_COLUMNS = tuple(rules.column_name(v) for v in rules.TRACKED_LANGUAGES)
+
+
+def wide_by_day_zone(counts: DataFrame) -> DataFrame:
+    """Counted mentions pivoted to one row per (day, zone): NULL where a language has none."""
+    cells = reports.pivot_cells(counts, rules.TRACKED_LANGUAGES, fill_zero=False)
+    return counts.groupBy("event_date", "timezone").agg(*cells)
+
+
+def all_dimensions(day_zone: DataFrame) -> DataFrame:
+    """Wide rows of all five dimensions from one grouping-sets aggregate.
+
+    ``day_zone`` has one row per (event_date, timezone) and one column per
+    language.  Output: ``dimension, bucket, <languages>``; buckets are ISO
+    dates, month and weekday (Monday = 0) numbers, zone codes, NULL for the
+    total.  Rows with no zone are left out of the zone dimension only.  A cell
+    is NULL when every contributing cell is NULL.
+    """
+    d = F.col("event_date")
+    staged = day_zone.select(
+        F.date_format(d, "yyyy-MM-dd").alias("day"), dates.month_number(d).cast("string").alias("month"),
+        dates.weekday_number(d).cast("string").alias("weekday"), "timezone", *LANGUAGE_COLUMNS)
+    buckets = ["day", "month", "weekday", "timezone"]
+    sets = [[]] + [[b] for b in buckets]
+    grouped = staged.groupingSets([[F.col(c) for c in s] for s in sets], *[F.col(b) for b in buckets]).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in LANGUAGE_COLUMNS],
+        *[F.grouping(b).alias(f"g_{b}") for b in buckets])
+    dimension, bucket = F.lit("total"), F.lit(None).cast("string")
+    for b, name in zip(buckets, ["day", "month", "weekday", "timezone"]):
+        kept = F.col(f"g_{b}") == 0
+        dimension = F.when(kept, name).otherwise(dimension)
+        bucket = F.when(kept, F.col(b)).otherwise(bucket)
+    out = grouped.select(dimension.alias("dimension"), bucket.alias("bucket"), *LANGUAGE_COLUMNS)
+    return out.where(~((F.col("dimension") != "total") & F.col("bucket").isNull()))
+
+
+def report_axes(spark) -> DataFrame:
+    """Every (dimension, bucket) of the full report axes, in the normalized bucket text."""
+    days = reshape.day_axis(spark).select(
+        F.lit("day").alias("dimension"), F.date_format("date", "yyyy-MM-dd").alias("bucket"))
+    months = reshape.labelled_axis(spark, rules.MONTH_NAMES).select(
+        F.lit("month").alias("dimension"), (F.col("pos") + 1).cast("string").alias("bucket"))
+    weekdays = reshape.labelled_axis(spark, rules.WEEKDAY_NAMES).select(
+        F.lit("weekday").alias("dimension"), F.col("pos").cast("string").alias("bucket"))
+    zones = reshape.labelled_axis(spark, rules.ZONE_ORDER).select(
+        F.lit("timezone").alias("dimension"), F.col("label").alias("bucket"))
+    total = spark.range(1).select(F.lit("total").alias("dimension"), F.lit(None).cast("string").alias("bucket"))
+    return days.unionByName(months).unionByName(weekdays).unionByName(zones).unionByName(total)
 
 
 def normalized_reports(commit_counts: DataFrame, question_counts: DataFrame,
@@ -115,22 +159,24 @@ def normalized_reports(commit_counts: DataFrame, question_counts: DataFrame,
     """All fifteen wide reports in one layout, tagged by source and dimension.
 
     ``source, dimension, bucket, <tracked languages>``: lower-case language
-    columns in tracked order, upper-case zones, weekday numbers, ISO dates,
-    no month total row and no extra columns.
+    columns in tracked order, upper-case zones, weekday numbers (Monday = 0),
+    ISO dates, no month total row and no extra columns.  Each source keeps its
+    own rows and blanks: commits list the buckets with a mention and 0 in
+    empty cells; questions list the whole axes with NULL in empty cells; jobs
+    list every bucket holding a dated advert, matched or not, with 0.
     """
-    builders = {"commits": (commit_wide, commit_counts),
-                "questions": (question_wide, question_counts),
-                "jobs": (job_wide, job_buckets)}
-    result = None
-    for source, (build, data) in builders.items():
-        for dimension in reports.DIMENSIONS:
-            wide = build(data, dimension)
-            if dimension == "total" and "label" in wide.columns:
-                wide = wide.drop("label")
-            norm = reshape.normalize_wide(wide, SOURCE_KEYS[source][dimension], dimension)
-            tagged = norm.select(F.lit(source).alias("source"), *norm.columns)
-            result = tagged if result is None else result.unionByName(tagged)
-    return result
+    zero = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in LANGUAGE_COLUMNS]
+    commits = all_dimensions(wide_by_day_zone(commit_counts)).select("dimension", "bucket", *zero)
+    question_rows = all_dimensions(wide_by_day_zone(question_counts))
+    questions = report_axes(question_counts.sparkSession).join(
+        question_rows, ["dimension", "bucket"], "left")
+    questions = questions.where(F.col("dimension") != "total").unionByName(
+        question_rows.where(F.col("dimension") == "total"))
+    jobs = all_dimensions(job_buckets.select("event_date", "timezone", *LANGUAGE_COLUMNS)).select(
+        "dimension", "bucket", *zero)
+    tagged = [df.select(F.lit(source).alias("source"), "dimension", "bucket", *LANGUAGE_COLUMNS)
+              for source, df in (("commits", commits), ("questions", questions), ("jobs", jobs))]
+    return tagged[0].unionByName(tagged[1]).unionByName(tagged[2])
 
 
 # Chart record key per dimension, and how the bucket is shown in it.
@@ -140,33 +186,35 @@ CHART_KEYS = {"total": None, "day": "date", "month": "month", "weekday": "day",
 def chart_records(normalized: DataFrame) -> DataFrame:
     """Chart data sets from normalized reports: ``(source, chart, position, record)``.
 
-    One JSON record per report row, in axis order within each chart; the pie
-    chart (total) is one record of per-language counts.  A chart has at most
-    one row per axis point, so numbering its rows is bounded work.
+    One JSON record per report row, keyed as the charts read them (``date`` as
+    MM/dd/yyyy, ``month``, ``day`` for the weekday number, ``timezone``),
+    followed by the language counts, NULL kept as ``null``.  The pie chart
+    (total) is one record of counts.  Positions follow each chart's axis; a
+    chart has at most one row per axis point, so numbering it is bounded work.
     """
     from pyspark.sql import Window
 
     from langpulse.sources.sinks import json_record
 
-    languages = [rules.column_name(v) for v in rules.TRACKED_LANGUAGES]
-    bucket = F.col("bucket")
-    result = None
-    for dimension, key in CHART_KEYS.items():
-        rows = normalized.where(F.col("dimension") == dimension)
-        if key is None:
-            key_cols, order = [], F.lit(0)
-        elif dimension == "day":
-            key_cols = [F.date_format(bucket.cast("date"), "MM/dd/yyyy").alias(key)]
-            order = bucket.cast("date")
-        elif dimension == "timezone":
-            key_cols, order = [bucket.alias(key)], position_in("bucket", rules.ZONE_ORDER)
-        else:
-            key_cols, order = [bucket.cast("int").alias(key)], bucket.cast("int")
-        staged = rows.select("source", *key_cols, *languages, order.alias("_order"))
-        position = F.row_number().over(Window.partitionBy("source").orderBy("_order")) - 1
-        columns = ([key] if key else []) + languages
-        records = staged.select("source", F.lit(dimension).alias("chart"),
-                                position.cast("int").alias("position"),
-                                json_record(columns).alias("record"))
-        result = records if result is None else result.unionByName(records)
-    return result
+    dim, bucket = F.col("dimension"), F.col("bucket")
+    key = F.struct(
+        F.when(dim == "day", F.date_format(bucket.cast("date"), "MM/dd/yyyy")).alias("date"),
+        F.when(dim == "month", bucket.cast("int")).alias("month"),
+        F.when(dim == "weekday", bucket.cast("int")).alias("day"),
+        F.when(dim == "timezone", bucket).alias("timezone"),
+    )
+    # Only the chart's own key is non-NULL, so dropping NULL fields leaves {"<key>": value} or {}.
+    key_json = F.to_json(key, {"ignoreNullFields": "true"})
+    counts_json = json_record(LANGUAGE_COLUMNS)
+    record = F.when(F.col("to_json_key") == "{}", F.col("to_json_counts")).otherwise(
+        F.concat(F.expr("substring(to_json_key, 1, length(to_json_key) - 1)"), F.lit(","),
+                 F.expr("substring(to_json_counts, 2)")))
+    order = (F.when(dim == "timezone", position_in("bucket", rules.ZONE_ORDER))
+             .when(dim == "day", F.datediff(bucket.cast("date"), F.lit(rules.PERIOD_START).cast("date")))
+             .when(dim.isin("month", "weekday"), bucket.cast("int"))
+             .otherwise(F.lit(0)))
+    position = F.row_number().over(Window.partitionBy("source", "dimension").orderBy("_order")) - 1
+    staged = normalized.select("source", "dimension", key_json.alias("to_json_key"),
+                               counts_json.alias("to_json_counts"), order.alias("_order"))
+    return staged.select("source", F.col("dimension").alias("chart"), position.cast("int").alias("position"),
+                         record.alias("record"))

@@ -9,7 +9,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -39,3 +40,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if directory:
         return directory
     return spark.conf.get("spark.checkpoint.dir", None) or None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a compact intermediate once for several consumers of one query.
+
+    With a checkpoint folder (the shared folder a cluster names in
+    ``spark.checkpoint.dir``) the rows are written there and the lineage is
+    cut, so a lost executor does not recompute the scan.  Without one the rows
+    are kept in memory and on local disk, recomputed from lineage if lost.
+    Use it only for results bounded by the report axes, never for raw rows.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

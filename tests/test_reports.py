@@ -116,3 +116,57 @@ def test_shares_sum_to_one(spark, sf001):
                         (q.zone_share_by_source, ["source"])):
         sums = build(spark, sf001).groupBy(*keys).agg(F.sum("share").alias("s")).collect()
         assert all(abs(r.s - 1) < 1e-9 for r in sums)
+
+
+def test_normalized_reports_equal_the_fifteen_wide_reports(spark, sf001):
+    from reference import bag_difference, spark_rows
+
+    from langpulse.operators import reports as rp
+    from langpulse.operators import wide
+
+    builders = {"commits": (wide.commit_wide, q._counts(spark, sf001, "commits")),
+                "questions": (wide.question_wide, q._counts(spark, sf001, "questions")),
+                "jobs": (wide.job_wide, q._job_buckets(spark, sf001))}
+    keys = {"commits": wide.KEYS, "questions": {**wide.KEYS, "weekday": "day_name"}, "jobs": wide.KEYS}
+    separate = []
+    for source, (build, data) in builders.items():
+        for dimension in rp.DIMENSIONS:
+            report = build(data, dimension)
+            if "label" in report.columns:
+                report = report.drop("label")
+            norm = reshape.normalize_wide(report, keys[source][dimension], dimension)
+            separate += spark_rows(norm.select(F.lit(source).alias("source"), *norm.columns))
+    assert bag_difference(spark_rows(q.normalize_reports(spark, sf001)), separate) == ([], [])
+
+
+def test_normalize_wide_fixes_layouts(spark):
+    # Made-up wide report with the label quirks the three layouts show.
+    df = spark.createDataFrame([("Sunday", 1, 2, 0), ("Monday", 3, None, 0)],
+                               "`Day of Week` string, JavaScript long, ` ruby` long, nodejs long")
+    out = reshape.normalize_wide(df.withColumnRenamed("Day of Week", "day"), "day", "weekday").collect()
+    assert [(r.bucket, r.javascript, r.ruby) for r in out] == [("6", 1, 2), ("0", 3, None)]
+    assert "nodejs" not in out[0].asDict()
+
+
+def test_dashboard_records_match_normalized_rows(spark, sf001):
+    import json
+
+    norm = {(r.source, r.dimension, r.bucket): r for r in q.normalize_reports(spark, sf001).collect()}
+    charts = defaultdict(list)
+    for r in q.dashboard_data(spark, sf001).collect():
+        charts[(r.source, r.chart)].append((r.position, json.loads(r.record)))
+    assert len(charts) == 15
+    keys = {"day": "date", "month": "month", "weekday": "day", "timezone": "timezone"}
+    for (source, chart), records in charts.items():
+        assert sorted(p for p, _ in records) == list(range(len(records)))
+        for _, record in records:
+            if chart == "total":
+                bucket = None
+            elif chart == "day":
+                m, d, y = record["date"].split("/")
+                bucket = f"{y}-{m}-{d}"
+            else:
+                bucket = str(record[keys[chart]])
+            row = norm[(source, chart, bucket)]
+            for lang in rules.TRACKED_LANGUAGES:
+                assert record[lang] == row[rules.column_name(lang)]
