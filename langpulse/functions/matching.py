@@ -47,6 +47,21 @@ def is_tracked_name(name: Column, vocabulary: Sequence[str] = rules.TRACKED_LANG
     return F.lower(name).isin(list(vocabulary))
 
 
+def listed_languages(text: Column, vocabulary: Sequence[str] = rules.TRACKED_LANGUAGES,
+                     delimiter: str = ",") -> Column:
+    """Tracked languages named in a delimited list, each at most once, in vocabulary order.
+
+    Names are lower-cased but not trimmed, so ``"Java, Ruby"`` names only java.
+    """
+    tokens = F.split(F.lower(text), regex_literal(delimiter))
+    return F.array_intersect(F.array(*[F.lit(v) for v in vocabulary]), tokens)
+
+
+def has_language_list(text: Column) -> Column:
+    """A list is present: neither NULL nor the literal text ``null``."""
+    return text.isNotNull() & (text != "null")
+
+
 # -------------------------------------------------------------- questions
 
 

@@ -98,6 +98,33 @@ def commit_mention_counts(commit_log: DataFrame, repo_languages: DataFrame,
     )
 
 
+def commit_mention_counts_from_exports(extract: DataFrame, repos: DataFrame,
+                                       offsets: Mapping[int, str] = rules.US_OFFSET_ZONES,
+                                       vocabulary: Sequence[str] = rules.TRACKED_LANGUAGES) -> DataFrame:
+    """Commit mentions counted per day, zone and language, from the exported files.
+
+    ``extract`` is ``(author_date, repo_name_group, author_tz_offset)``, one row
+    per commit and repository; ``repos`` is ``(repo, languages)`` with the
+    repository's names comma-joined.  The lists are matched once per
+    repository, and commits are counted per (repository, day, zone) before
+    the join, as in ``commit_mention_counts``.
+    """
+    rows = extract.where(dates.in_period(F.col("author_date")) &
+                         F.col("author_tz_offset").isin(list(offsets))).select(
+        F.col("repo_name_group").alias("repo"),
+        dates.event_date(F.col("author_date")).alias("event_date"),
+        places.offset_zone(F.col("author_tz_offset"), offsets).alias("timezone"))
+    per_repo_day = rows.groupBy("repo", "event_date", "timezone").agg(F.count("*").alias("commits"))
+    tracked = repos.where(matching.has_language_list(F.col("languages"))).select(
+        "repo", matching.listed_languages(F.col("languages"), vocabulary).alias("languages"))
+    return (
+        per_repo_day.join(tracked, "repo")
+        .select("event_date", "timezone", F.explode("languages").alias("language"), "commits")
+        .groupBy("event_date", "timezone", "language")
+        .agg(F.sum("commits").alias("n"))
+    )
+
+
 # -------------------------------------------------------------- questions
 
 

@@ -77,3 +77,10 @@ QUESTION_EXTRACT = T.StructType([
     T.StructField("tags", T.StringType()),
     T.StructField("owner_user_id", T.LongType()),
 ])
+
+# Combined repository language lists as exported: one row per repository,
+# the names comma-joined.
+REPO_LIST = T.StructType([
+    T.StructField("repo", T.StringType()),
+    T.StructField("languages", T.StringType()),
+])

@@ -78,3 +78,12 @@ def test_listing_names_are_lowered_not_trimmed(spark):
 def test_regex_literal_escapes_symbols():
     assert matching.regex_literal("c++") == r"c\+\+"
     assert matching.regex_literal("node.js") == r"node\.js"
+
+
+def test_listed_languages(spark):
+    df = spark.createDataFrame([("Python,python",), ("Java, Ruby",), ("C++,Objective-C,C",), ("null",), (None,)],
+                               "languages string")
+    rows = df.select(matching.has_language_list(F.col("languages")).alias("has"),
+                     matching.listed_languages(F.col("languages")).alias("l")).collect()
+    assert [r.has for r in rows] == [True, True, True, False, False]
+    assert [r.l for r in rows[:3]] == [["python"], ["java"], ["c++", "c", "objective-c"]]
