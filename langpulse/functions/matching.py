@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 from langpulse import rules
 
-# Java regex for "white space" when stripping tokens.
+# White space stripped from tokens: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+# The same set in Java regex syntax, for patterns that must match it.
 _WS = r"\s"
 
 
@@ -36,7 +38,7 @@ def regex_literal(text: str) -> str:
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col, rf"^{_WS}+|{_WS}+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 # ---------------------------------------------------------------- commits

@@ -62,15 +62,16 @@ def question_wide(counts: DataFrame, dimension: str) -> DataFrame:
         wide = pivot(reports.by_day(counts).withColumnRenamed("event_date", "date"), "date")
         return reshape.day_axis(spark).select("date").join(wide, "date", "left").orderBy("date")
     if dimension == "month":
-        wide = pivot(reports.by_month(counts), "month")
+        # Empty rows for the twelve months put every month on the report; one
+        # rollup then yields the month rows and the total row in a single aggregate.
         axis = reshape.labelled_axis(spark, rules.MONTH_NAMES).select(
-            (F.col("pos") + 1).alias("month"))
-        # The total row sums the month rows (the same aggregate, reused), not a second pass.
-        cells = [c for c in wide.columns if c != "month"]
-        total_row = wide.agg(*[F.sum(c).cast("bigint").alias(c) for c in cells]).select(
-            F.lit(None).cast("int").alias("month"), *cells)
-        return (axis.join(wide, "month", "left").unionByName(total_row)
-                .orderBy(F.asc_nulls_last("month")))
+            (F.col("pos") + 1).cast("int").alias("month"), F.lit(None).cast("string").alias("language"),
+            F.lit(None).cast("bigint").alias("n"))
+        rows = reports.by_month(counts).unionByName(axis)
+        rolled = rows.rollup("month").agg(
+            *reports.pivot_cells(rows, QUESTION_ORDER, fill_zero=False),
+            F.grouping("month").alias("is_total"))
+        return rolled.orderBy("is_total", "month").drop("is_total")
     if dimension == "weekday":
         wide = pivot(reports.by_day_name(counts), "day_name")
         axis = reshape.labelled_axis(spark, rules.WEEKDAY_NAMES).select(
