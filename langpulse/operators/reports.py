@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from langpulse import rules
@@ -58,8 +58,6 @@ def month_with_year_total(counts: DataFrame) -> DataFrame:
     The totals are computed with a window over the month report itself
     (at most twelve rows per language), so no second pass or join is needed.
     """
-    from pyspark.sql import Window
-
     monthly = by_month(counts)
     return monthly.withColumn(
         "year_total", F.sum("n").over(Window.partitionBy("language")).cast("bigint")

@@ -13,12 +13,13 @@ share its computation inside one plan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from langpulse import rules
 from langpulse.functions import dates
 from langpulse.operators import reports, reshape
+from langpulse.sources.sinks import json_record
 
 QUESTION_ORDER = rules.QUESTION_REPORT_ORDER
 QUESTION_ZONE_ROWS = ("PST", "CST", "MST", "EST")
@@ -193,10 +194,6 @@ def chart_records(normalized: DataFrame) -> DataFrame:
     (total) is one record of counts.  Positions follow each chart's axis; a
     chart has at most one row per axis point, so numbering it is bounded work.
     """
-    from pyspark.sql import Window
-
-    from langpulse.sources.sinks import json_record
-
     dim, bucket = F.col("dimension"), F.col("bucket")
     key = F.struct(
         F.when(dim == "day", F.date_format(bucket.cast("date"), "MM/dd/yyyy")).alias("date"),
