@@ -3,8 +3,12 @@
 * Session time zone UTC: all timestamps are wall-clock ``TIMESTAMP_NTZ`` and
   dates are taken with no offset, so nothing may shift them.
 * Adaptive execution on, with skew-join splitting: a single repository or
-  asker can hold a large share of the rows, and the runtime statistics turn
-  a join into a broadcast only when the measured side is small.
+  asker can hold a large share of the rows.
+* Broadcasts only on measured sizes: planning-time size estimates never turn
+  a join into a broadcast (static threshold off); adaptive execution does so
+  when a side's materialised size is under the runtime threshold.  Explicit
+  broadcasts are reserved for lookups whose row count is checked
+  (``operators.joins.bounded_broadcast``).
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
