@@ -2,6 +2,13 @@
 
     python -m langpulse publish --input TABLES --output OUT [--sources commits,questions,jobs]
     python -m langpulse query NAME --input TABLES --output OUT [--format parquet|csv]
+    python -m langpulse lines-to-wide --input DAY_LINES --output OUT
+    python -m langpulse report-to-json --input REPORT_CSV --output OUT
+
+``lines-to-wide`` reads a folder of ``(('MM/dd/yyyy', 'language'), n)`` count
+lines and writes the wide day report as one CSV file in date order.
+``report-to-json`` reads a wide report CSV and writes it as one JSON array of
+records, in file order, with the languages under their own names.
 
 ``publish`` runs each source's pipeline once, writes its counted mentions
 (one row per day, zone and language) under ``OUT/<source>/mention_counts``
@@ -22,10 +29,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from langpulse import rules
-from langpulse.operators import extracts, mentions, reports, wide
+from langpulse.operators import conversions, extracts, mentions, reports, wide
 from langpulse.plans import queries
 from langpulse.session import build_session
-from langpulse.sources import sinks
+from langpulse.sources import readers, sinks
 from langpulse.sources.tables import Tables
 
 LINE_BUCKETS = {
@@ -115,6 +122,16 @@ def run_query(spark: SparkSession, name: str, tables: str, out: str, fmt: str) -
         df.write.mode("overwrite").parquet(out)
 
 
+def lines_to_wide(spark: SparkSession, lines: str, out: str) -> None:
+    wide_day = conversions.day_report_from_lines(readers.read_tuple_text(spark, lines))
+    sinks.write_report_csv(wide_day, out, ("date",))
+
+
+def report_to_json(spark: SparkSession, report_csv: str, out: str) -> None:
+    records = conversions.report_json_records(readers.read_report_csv(spark, report_csv), "report")
+    sinks.write_json_records(records.select("position", "record"), out)
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="langpulse", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -129,10 +146,20 @@ def main(argv=None) -> int:
     r.add_argument("--output", required=True)
     r.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     r.add_argument("--master", default=None)
+    for name, text in (("lines-to-wide", "count lines to the wide day report CSV"),
+                       ("report-to-json", "a wide report CSV to a JSON array of records")):
+        c = sub.add_parser(name, help=text)
+        c.add_argument("--input", required=True)
+        c.add_argument("--output", required=True)
+        c.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     if args.command == "publish":
         publish(spark, args.input, args.output, [s for s in args.sources.split(",") if s])
+    elif args.command == "lines-to-wide":
+        lines_to_wide(spark, args.input, args.output)
+    elif args.command == "report-to-json":
+        report_to_json(spark, args.input, args.output)
     else:
         if not hasattr(queries, args.name) or args.name.startswith("_"):
             parser.error(f"unknown query {args.name!r}")

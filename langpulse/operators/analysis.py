@@ -53,7 +53,7 @@ def spike_repo_drilldown(commit_log: DataFrame, repo_languages: DataFrame,
                          factor: float = 3.0) -> DataFrame:
     """Repositories behind the strongest commit spike, by mentions that day.
 
-    The spike is a single row.  Its date is read back to the driver as a
+    The spike is a single row.  Its date is read back to Spark's driver as a
     scalar so that the drill-down scan is a pushed-down one-day range
     instead of a second pass over the whole commit table.
     """

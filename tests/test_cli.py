@@ -50,3 +50,15 @@ def test_bounded_broadcast_falls_back_for_large_lookups(spark):
 
     assert hinted(bounded_broadcast(small, max_rows=10))
     assert not hinted(bounded_broadcast(large, max_rows=10))
+
+
+def test_conversion_commands(spark, sf0001, tmp_path):
+    out = tmp_path / "reports"
+    cli.publish(spark, sf0001, str(out), ["commits", "jobs"])
+    cli.lines_to_wide(spark, str(out / "commits" / "day_lines"), str(tmp_path / "wide"))
+    rows = _csv_rows(tmp_path / "wide")
+    expected = q.commits_day_wide(spark, sf0001)
+    assert rows[0] == expected.columns and len(rows) - 1 == expected.count()
+    cli.report_to_json(spark, str(out / "jobs" / "month_wide"), str(tmp_path / "json"))
+    parsed = json.loads("".join(p.read_text() for p in (tmp_path / "json").glob("part-*")))
+    assert [r["month"] for r in parsed] == [r.month for r in q.jobs_month_wide(spark, sf0001).collect()]

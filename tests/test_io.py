@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import functions as F
-from reference import bag_difference, spark_rows
+from duckdb_compare import bag_difference, spark_rows
 
 from langpulse.operators import conversions
 from langpulse.plans import queries as q

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from reference import bag_difference, duckdb_connection, duckdb_rows, spark_rows
+from duckdb_compare import bag_difference, duckdb_connection, duckdb_rows, spark_rows
 
 from langpulse.plans import queries
 from langpulse.plans.reference_sql import reference_sql

@@ -119,7 +119,7 @@ def test_shares_sum_to_one(spark, sf001):
 
 
 def test_normalized_reports_equal_the_fifteen_wide_reports(spark, sf001):
-    from reference import bag_difference, spark_rows
+    from duckdb_compare import bag_difference, spark_rows
 
     from langpulse.operators import reports as rp
     from langpulse.operators import wide

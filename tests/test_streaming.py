@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
-from reference import spark_rows
+from duckdb_compare import spark_rows
 
 from langpulse.plans import queries as q
 from langpulse.sources.tables import Tables
