@@ -3,7 +3,11 @@
 * Session time zone UTC: all timestamps are wall-clock ``TIMESTAMP_NTZ`` and
   dates are taken with no offset, so nothing may shift them.
 * Adaptive execution on, with skew-join splitting: a single repository or
-  asker can hold a large share of the rows.
+  asker can hold a large share of the rows.  Reports never join raw rows on
+  such keys (they count per key and day first); the row-level exports do,
+  and there a partition more than five times the median and over 256 MB is
+  split into median-sized pieces, each joined with a copy of the matching
+  rows of the other side.
 * Broadcasts only on measured sizes: planning-time size estimates never turn
   a join into a broadcast (static threshold off); adaptive execution does so
   when a side's materialised size is under the runtime threshold.  Explicit
@@ -20,6 +24,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256MB",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.ansi.enabled": "true",
