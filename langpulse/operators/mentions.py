@@ -264,7 +264,3 @@ def tag_sources(counts: Mapping[str, DataFrame]) -> DataFrame:
         result = result.unionByName(df)
     return result
 
-
-def all_mention_counts(commits: DataFrame, questions: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Union of the three counted forms, tagged by source."""
-    return tag_sources({"commits": commits, "questions": questions, "jobs": jobs})

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from langpulse import rules
 from langpulse.functions import dates, matching
 
-AXES = ("day", "month", "weekday", "zone")
-
-
 # ------------------------------------------------------------------- axes
 
 

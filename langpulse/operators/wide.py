@@ -181,10 +181,6 @@ def normalized_reports(commit_counts: DataFrame, question_counts: DataFrame,
     return tagged[0].unionByName(tagged[1]).unionByName(tagged[2])
 
 
-# Chart record key per dimension, and how the bucket is shown in it.
-CHART_KEYS = {"total": None, "day": "date", "month": "month", "weekday": "day", "timezone": "timezone"}
-
-
 def chart_records(normalized: DataFrame) -> DataFrame:
     """Chart data sets from normalized reports: ``(source, chart, position, record)``.
 

@@ -87,3 +87,13 @@ def test_list_csv_quotes_languages(spark, sf001, tmp_path):
     assert raw.startswith("repo,languages\n") and ',"' in raw
     back = spark.read.options(header=True, escape='"').csv(str(tmp_path / "repos"))
     assert bag_difference(spark_rows(back), spark_rows(combined)) == ([], [])
+
+
+def test_register_views_names_the_tables(spark, sf0001):
+    from langpulse.sources.tables import register_views
+
+    names = register_views(spark, sf0001, ["commit_log", "state_zones"])
+    assert names == ["commit_log", "state_zones"]
+    assert spark.sql("SELECT count(*) AS n FROM state_zones").first().n == \
+        Tables(spark, sf0001).state_zones.count()
+    assert spark.table("commit_log").schema["author"].dataType.fieldNames() == ["name", "email", "date", "tz_offset"]
