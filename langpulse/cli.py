@@ -4,11 +4,16 @@
     python -m langpulse query NAME --input TABLES --output OUT [--format parquet|csv]
     python -m langpulse lines-to-wide --input DAY_LINES --output OUT
     python -m langpulse report-to-json --input REPORT_CSV --output OUT
+    python -m langpulse stream SOURCE --landing DIR --tables TABLES --report OUT --checkpoint DIR
 
 ``lines-to-wide`` reads a folder of ``(('MM/dd/yyyy', 'language'), n)`` count
 lines and writes the wide day report as one CSV file in date order.
 ``report-to-json`` reads a wide report CSV and writes it as one JSON array of
 records, in file order, with the languages under their own names.
+``stream`` processes the raw table files that have arrived in ``--landing``
+since the last run (or, with ``--continuous``, keeps running) and upserts the
+per-day counts into ``--report``; rerun it with the same ``--checkpoint`` to
+resume.
 
 ``publish`` runs each source's pipeline once, writes its counted mentions
 (one row per day, zone and language) under ``OUT/<source>/mention_counts``
@@ -34,6 +39,7 @@ from langpulse.plans import queries
 from langpulse.session import build_session
 from langpulse.sources import readers, sinks
 from langpulse.sources.tables import Tables
+from langpulse.streaming import day_counts
 
 LINE_BUCKETS = {
     # dimension: (long report builder, bucket column, quoted, bucket text)
@@ -152,6 +158,15 @@ def main(argv=None) -> int:
         c.add_argument("--input", required=True)
         c.add_argument("--output", required=True)
         c.add_argument("--master", default=None)
+    st = sub.add_parser("stream", help="keep a source's per-day counts current from arriving files")
+    st.add_argument("source", choices=rules.SOURCES)
+    st.add_argument("--landing", required=True, help="folder the raw table's Parquet files arrive in")
+    st.add_argument("--tables", required=True, help="folder of the static lookup tables")
+    st.add_argument("--report", required=True)
+    st.add_argument("--checkpoint", required=True)
+    st.add_argument("--files-per-batch", type=int, default=1)
+    st.add_argument("--continuous", action="store_true")
+    st.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     if args.command == "publish":
@@ -160,6 +175,12 @@ def main(argv=None) -> int:
         lines_to_wide(spark, args.input, args.output)
     elif args.command == "report-to-json":
         report_to_json(spark, args.input, args.output)
+    elif args.command == "stream":
+        query = day_counts.start_day_counts(
+            spark, args.source, args.landing, args.tables, args.report, args.checkpoint,
+            f"{args.checkpoint.rstrip('/')}/lookups", args.files_per_batch,
+            available_now=not args.continuous)
+        query.awaitTermination()
     else:
         if not hasattr(queries, args.name) or args.name.startswith("_"):
             parser.error(f"unknown query {args.name!r}")

@@ -62,3 +62,19 @@ def test_conversion_commands(spark, sf0001, tmp_path):
     cli.report_to_json(spark, str(out / "jobs" / "month_wide"), str(tmp_path / "json"))
     parsed = json.loads("".join(p.read_text() for p in (tmp_path / "json").glob("part-*")))
     assert [r["month"] for r in parsed] == [r.month for r in q.jobs_month_wide(spark, sf0001).collect()]
+
+
+def test_stream_command_resumes(spark, sf0001, tmp_path):
+    from langpulse.sources.tables import Tables
+
+    landing, report, checkpoint = (str(tmp_path / n) for n in ("landing", "report", "checkpoint"))
+    adverts = Tables(spark, sf0001).job_adverts
+    halves = adverts.randomSplit([0.5, 0.5], seed=3)
+    for half in halves:
+        half.write.mode("append").parquet(landing)
+        assert cli.main(["stream", "jobs", "--landing", landing, "--tables", sf0001, "--report", report,
+                         "--checkpoint", checkpoint, "--files-per-batch", "2"]) == 0
+    from langpulse.streaming import day_counts
+
+    got = sorted(tuple(r) for r in day_counts.read_day_counts(spark, report).collect())
+    assert got == sorted(tuple(r) for r in q.jobs_by_day(spark, sf0001).collect())
