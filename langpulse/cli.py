@@ -74,7 +74,7 @@ def wide_order(source: str, dimension: str) -> tuple:
 
 def _save(df: DataFrame, path: str) -> DataFrame:
     """Write a compact intermediate and continue from the written copy (cuts lineage)."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -125,7 +125,7 @@ def run_query(spark: SparkSession, name: str, tables: str, out: str, fmt: str) -
     if fmt == "csv":
         sinks.write_csv(df, out)
     else:
-        df.write.mode("overwrite").parquet(out)
+        df.write.parquet(out)
 
 
 def lines_to_wide(spark: SparkSession, lines: str, out: str) -> None:

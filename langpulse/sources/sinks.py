@@ -1,5 +1,8 @@
 """Writers for reports and extracts.
 
+Writers refuse to replace an existing output folder unless the caller asks
+for another save mode, so a report run never deletes earlier results.
+
 Long results are written in parallel as part files.  Wide reports and JSON
 record arrays are written as one file in report order; they have one row per
 axis point (at most a year of days), so one writer task is bounded work.
@@ -21,13 +24,13 @@ CSV_WRITE = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
              "ignoreTrailingWhiteSpace": False, **CSV_QUOTING}
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headered CSV part files, written in parallel."""
     df.write.mode(mode).options(**CSV_WRITE).csv(path)
 
 
 def write_report_csv(df: DataFrame, path: str, order: Sequence[str | Column] = (),
-                     mode: str = "overwrite") -> None:
+                     mode: str = "errorifexists") -> None:
     """One CSV file with a header, rows in report order."""
     single = df.repartition(1)
     if order:
@@ -46,7 +49,7 @@ def tuple_lines(long: DataFrame, bucket: str, quoted_bucket: bool,
 
 
 def write_tuple_text(long: DataFrame, path: str, bucket: str, quoted_bucket: bool,
-                     bucket_text: Column | None = None, mode: str = "overwrite") -> None:
+                     bucket_text: Column | None = None, mode: str = "errorifexists") -> None:
     """Long counts as text part files, one ``((bucket, 'language'), n)`` line per row."""
     tuple_lines(long, bucket, quoted_bucket, bucket_text).write.mode(mode).text(path)
 
@@ -66,6 +69,6 @@ def json_array(records: DataFrame, position: str = "position", record: str = "re
                  F.lit("]")).alias("value"))
 
 
-def write_json_records(records: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json_records(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One JSON file holding the array of ``records`` (``position``, ``record``)."""
     json_array(records).coalesce(1).write.mode(mode).text(path)

@@ -10,10 +10,10 @@ state store.
   state holds one entry per day and language, so it is bounded by the
   calendar, not by the data volume.
 * Exactly once: the checkpoint records which files each batch read and the
-  counts so far.  Every batch writes the new absolute counts of the keys it
-  changed into its own ``batch_id=<n>`` folder of the report table,
-  overwriting it when a batch is replayed after a failure.  Reading the
-  table takes, per key, the value of the latest batch -- an upsert.
+  counts so far.  Every batch appends the new absolute counts of the keys it
+  changed to its own ``batch_id=<n>`` folder of the report table; a replay
+  after a failure appends identical counts.  Reading the table takes, per
+  key, the value of the latest batch -- an upsert.
 * The static lookups (repository classification, asker zones) are computed
   once per start and written under the work folder, so micro-batches join a
   materialised table instead of re-deriving it.
@@ -21,6 +21,8 @@ state store.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,8 +35,10 @@ SOURCE_TABLES = {"commits": "commit_log", "questions": "questions", "jobs": "job
 KEYS = ("event_date", "language")
 
 
-def _materialise(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+def _materialise(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a static lookup to a fresh folder of this start and read it back."""
+    path = f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -43,11 +47,11 @@ def day_mentions(spark: SparkSession, source: str, raw: DataFrame, static_folder
     """Mentions ``(event_date, language)`` of a (streaming) raw table."""
     t = Tables(spark, static_folder)
     if source == "commits":
-        tracked = _materialise(extracts.tracked_repo_languages(t.repo_languages),
-                               f"{work_folder}/tracked_repos")
+        tracked = _materialise(extracts.tracked_repo_languages(t.repo_languages), work_folder,
+                               "tracked_repos")
         rows = mentions.commit_mentions(raw, None, tracked=tracked)
     elif source == "questions":
-        askers = _materialise(extracts.user_zones(t.qa_users), f"{work_folder}/asker_zones")
+        askers = _materialise(extracts.user_zones(t.qa_users), work_folder, "asker_zones")
         rows = mentions.question_mentions(raw, None, askers=askers)
     elif source == "jobs":
         rows = mentions.job_mentions(raw, t.state_zones)
@@ -57,8 +61,14 @@ def day_mentions(spark: SparkSession, source: str, raw: DataFrame, static_folder
 
 
 def upsert_changed_counts(changed: DataFrame, batch_id: int, report_path: str) -> None:
-    """Write one micro-batch's changed absolute counts; replaying a batch overwrites it."""
-    changed.write.mode("overwrite").parquet(f"{report_path}/batch_id={batch_id}")
+    """Append one micro-batch's changed absolute counts under its batch id.
+
+    A batch replayed after a failure reads the same input from the same
+    checkpointed state, so it appends the same absolute counts again; the
+    latest-batch read below returns the same value either way, and nothing
+    is ever deleted.
+    """
+    changed.write.mode("append").parquet(f"{report_path}/batch_id={batch_id}")
 
 
 def start_day_counts(spark: SparkSession, source: str, landing: str, static_folder: str,

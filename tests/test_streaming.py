@@ -28,7 +28,7 @@ def test_stream_matches_batch_after_restart(spark, sf0001, tmp_path, source):
     assert sorted(spark_rows(streamed)) == sorted(spark_rows(BATCH[source](spark, sf0001)))
 
 
-def test_replayed_batch_overwrites_itself(spark, tmp_path):
+def test_replayed_batch_reads_the_same(spark, tmp_path):
     report = str(tmp_path / "report")
     first = spark.createDataFrame([("2016-01-01", "java", 3)], "event_date string, language string, n long")
     day_counts.upsert_changed_counts(first, 0, report)
