@@ -164,7 +164,7 @@ def main(argv=None) -> int:
     st.add_argument("--tables", required=True, help="folder of the static lookup tables")
     st.add_argument("--report", required=True)
     st.add_argument("--checkpoint", required=True)
-    st.add_argument("--files-per-batch", type=int, default=1)
+    st.add_argument("--files-per-batch", type=int, default=100)
     st.add_argument("--continuous", action="store_true")
     st.add_argument("--master", default=None)
     args = parser.parse_args(argv)

@@ -73,7 +73,7 @@ def upsert_changed_counts(changed: DataFrame, batch_id: int, report_path: str) -
 
 def start_day_counts(spark: SparkSession, source: str, landing: str, static_folder: str,
                      report_path: str, checkpoint_path: str, work_folder: str,
-                     max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                     max_files_per_trigger: int = 100, available_now: bool = True) -> StreamingQuery:
     """Start (or resume from ``checkpoint_path``) the per-day count stream of a source."""
     schema = TABLE_SCHEMAS[SOURCE_TABLES[source]]
     raw = (spark.readStream.schema(schema)

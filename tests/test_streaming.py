@@ -22,7 +22,7 @@ def test_stream_matches_batch_after_restart(spark, sf0001, tmp_path, source):
     for half in (staged.where(F.col("_pos") <= middle), staged.where(F.col("_pos") > middle)):
         half.repartitionByRange(2, "_pos").drop("_pos").write.mode("append").parquet(landing)
         query = day_counts.start_day_counts(spark, source, landing, sf0001, report, checkpoint,
-                                            str(tmp_path / "lookups"))
+                                            str(tmp_path / "lookups"), max_files_per_trigger=1)
         query.awaitTermination()
     streamed = day_counts.read_day_counts(spark, report)
     assert sorted(spark_rows(streamed)) == sorted(spark_rows(BATCH[source](spark, sf0001)))
