@@ -78,3 +78,28 @@ def test_stream_command_resumes(spark, sf0001, tmp_path):
 
     got = sorted(tuple(r) for r in day_counts.read_day_counts(spark, report).collect())
     assert got == sorted(tuple(r) for r in q.jobs_by_day(spark, sf0001).collect())
+
+
+def test_published_wide_files_normalize_back(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from langpulse.operators import reshape, wide
+    from langpulse.sources import readers
+
+    out = tmp_path / "reports"
+    cli.publish(spark, sf0001, str(out))
+    expected = {}
+    for r in q.normalize_reports(spark, sf0001).collect():
+        expected[(r.source, r.dimension, r.bucket)] = tuple(r)[3:]
+    for source in ("commits", "questions", "jobs"):
+        keys = {**wide.KEYS, "weekday": "day_name"} if source == "questions" else wide.KEYS
+        for dimension in ("total", "day", "month", "weekday", "timezone"):
+            report = readers.read_report_csv(spark, str(out / source / f"{dimension}_wide")).drop("position")
+            if "label" in report.columns:
+                report = report.drop("label")
+            norm = reshape.normalize_wide(report, keys[dimension], dimension)
+            if source == "questions" and dimension == "month":
+                norm = norm.where(F.col("bucket").isNotNull())
+            got = {(source, r.dimension, r.bucket): tuple(r)[2:] for r in norm.collect()}
+            want = {k: v for k, v in expected.items() if k[0] == source and k[1] == dimension}
+            assert got == want, (source, dimension)
