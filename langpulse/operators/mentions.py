@@ -176,15 +176,17 @@ def question_mention_counts(questions: DataFrame, qa_users: DataFrame) -> DataFr
     """
     hit_cols = matching.tag_hit_counts(F.col("tag"))
     names = {lang: rules.column_name(lang) for lang in hit_cols}
-    per_tag = _question_tags(questions).select(
-        "owner_user_id", "event_date", *[c.alias(names[lang]) for lang, c in hit_cols.items()])
-    per_asker_day = per_tag.groupBy("owner_user_id", "event_date").agg(
-        *[F.sum(name).alias(name) for name in names.values()])
     total = None
     for name in names.values():
         total = F.col(name) if total is None else total + F.col(name)
+    # Tags that hit nothing (most of them) are dropped before the aggregate.
+    per_tag = _question_tags(questions).select(
+        "owner_user_id", "event_date", *[c.alias(names[lang]) for lang, c in hit_cols.items()]
+    ).where(total > 0)
+    per_asker_day = per_tag.groupBy("owner_user_id", "event_date").agg(
+        *[F.sum(name).alias(name) for name in names.values()])
     askers = extracts.user_zones(qa_users).withColumnRenamed("id", "owner_user_id")
-    per_zone_day = per_asker_day.where(total > 0).join(askers, "owner_user_id").groupBy(
+    per_zone_day = per_asker_day.join(askers, "owner_user_id").groupBy(
         "event_date", "timezone"
     ).agg(*[F.sum(name).alias(name) for name in names.values()])
     return unpivot_counts(per_zone_day, ["event_date", "timezone"], names)
