@@ -1,0 +1 @@
+"""Column functions: language matching, place rules and dates."""

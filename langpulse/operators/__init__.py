@@ -1,0 +1 @@
+"""DataFrame operators: extracts, source adapters, reports, wide layouts, reshaping, analyses."""

@@ -1,0 +1 @@
+"""Reading and writing: raw tables, exchanged CSV and text formats, report files."""
