@@ -58,6 +58,14 @@ def combine_repo_languages(repo_languages: DataFrame) -> DataFrame:
     )
 
 
+def tracked_repo_language_pairs(repo_languages: DataFrame,
+                                vocabulary: Sequence[str] = rules.TRACKED_LANGUAGES) -> DataFrame:
+    """Distinct (repo, language) pairs of tracked languages named by a repository's listings."""
+    names = repo_language_extract(repo_languages)
+    tracked = names.where(matching.is_tracked_name(F.col("language"), vocabulary))
+    return tracked.select("repo", F.lower("language").alias("language")).distinct()
+
+
 def tracked_repo_languages(repo_languages: DataFrame,
                            vocabulary: Sequence[str] = rules.TRACKED_LANGUAGES) -> DataFrame:
     """Each repository once, with the distinct tracked languages its listing names.

@@ -59,8 +59,13 @@ def commit_mentions(commit_log: DataFrame, repo_languages: DataFrame | None,
                     tracked: DataFrame | None = None) -> DataFrame:
     """One row per tracked language of each (US commit row, repository element).
 
-    ``tracked`` may pass an already materialised repository classification
-    (see ``extracts.tracked_repo_languages``) instead of ``repo_languages``.
+    The commit rows are joined with distinct (repository, language) pairs.
+    Those are partitioned by both columns, so the join has its own shuffle
+    on the repository on both sides -- the shape in which adaptive execution
+    splits the partition of a repository holding a large share of the
+    commit rows, instead of leaving it to one task.  ``tracked`` may pass an
+    already materialised classification (see
+    ``extracts.tracked_repo_languages``) instead of ``repo_languages``.
     """
     rows = us_commit_rows(commit_log, offsets).select(
         "commit",
@@ -69,10 +74,10 @@ def commit_mentions(commit_log: DataFrame, repo_languages: DataFrame | None,
         places.offset_zone(F.col("author.tz_offset"), offsets).alias("timezone"),
     )
     if tracked is None:
-        tracked = extracts.tracked_repo_languages(repo_languages, vocabulary)
-    return rows.join(tracked, "repo").select(
-        "commit", "repo", "event_date", "timezone", F.explode("languages").alias("language")
-    )
+        pairs = extracts.tracked_repo_language_pairs(repo_languages, vocabulary)
+    else:
+        pairs = tracked.select("repo", F.explode("languages").alias("language"))
+    return rows.join(pairs, "repo").select("commit", "repo", "event_date", "timezone", "language")
 
 
 def commit_mention_counts(commit_log: DataFrame, repo_languages: DataFrame,

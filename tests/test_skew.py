@@ -65,3 +65,66 @@ def test_hot_repository_collapses_before_the_join(spark):
     exchanges = [n for n in nodes if n.lstrip("( 0123456789)").startswith("Exchange")
                  and "hashpartitioning(repo" in n]
     assert exchanges and "event_date" in exchanges[0] and "count" in exchanges[0]
+
+
+SKEW_SPLIT = {
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+class small_skew_thresholds:
+    """Lower the skew thresholds so that the test's small tables count as skewed."""
+
+    def __init__(self, spark):
+        self.spark = spark
+
+    def __enter__(self):
+        self.saved = {k: self.spark.conf.get(k, None) for k in SKEW_SPLIT}
+        for k, v in SKEW_SPLIT.items():
+            self.spark.conf.set(k, v)
+
+    def __exit__(self, *exc):
+        for k, v in self.saved.items():
+            if v is None:
+                self.spark.conf.unset(k)
+            else:
+                self.spark.conf.set(k, v)
+
+
+def _final_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+
+
+def test_hot_repository_partition_is_split_in_the_row_join(spark):
+    commit_log, repo_languages = _made_up_tables(spark, rows=30000)
+    with small_skew_thresholds(spark):
+        df = mentions.commit_mentions(commit_log, repo_languages)
+        rows = df.collect()
+        assert "SortMergeJoin(skew=true)" in _final_plan(df)
+    got = Counter((r.event_date, r.language) for r in rows)
+    assert got == _brute_force(commit_log.collect(), repo_languages.collect())
+
+
+def test_hot_asker_partition_is_split_in_the_row_join(spark):
+    # Made-up questions: asker 7 asks a third of them.
+    questions = spark.createDataFrame(
+        [(i, "t", dt.datetime(2016, 1, 1 + i % 28), "python|c" if i % 2 else "java", 7 if i % 3 == 0 else i, 0)
+         for i in range(30000)],
+        "id long, title string, creation_date timestamp_ntz, tags string, owner_user_id long, score int")
+    users = spark.createDataFrame(
+        [(i, "u", "Austin, TX" if i % 2 else "Denver, CO", 1, dt.datetime(2010, 1, 1)) for i in range(30000)],
+        "id long, display_name string, location string, reputation long, creation_date timestamp_ntz")
+    with small_skew_thresholds(spark):
+        df = mentions.question_mentions(questions, users)
+        rows = df.collect()
+        assert "SortMergeJoin(skew=true)" in _final_plan(df)
+    expected = Counter()
+    for i in range(30000):
+        hits = ["python"] + ["c"] * 10 if i % 2 else ["java"]
+        for h in hits:
+            expected[h] += 1
+    assert Counter(r.language for r in rows) == expected
