@@ -56,16 +56,16 @@ def us_commit_rows(commit_log: DataFrame, offsets: Mapping[int, str] = rules.US_
 def commit_mentions(commit_log: DataFrame, repo_languages: DataFrame | None,
                     offsets: Mapping[int, str] = rules.US_OFFSET_ZONES,
                     vocabulary: Sequence[str] = rules.TRACKED_LANGUAGES,
-                    tracked: DataFrame | None = None) -> DataFrame:
+                    pairs: DataFrame | None = None) -> DataFrame:
     """One row per tracked language of each (US commit row, repository element).
 
     The commit rows are joined with distinct (repository, language) pairs.
     Those are partitioned by both columns, so the join has its own shuffle
     on the repository on both sides -- the shape in which adaptive execution
     splits the partition of a repository holding a large share of the
-    commit rows, instead of leaving it to one task.  ``tracked`` may pass an
-    already materialised classification (see
-    ``extracts.tracked_repo_languages``) instead of ``repo_languages``.
+    commit rows, instead of leaving it to one task.  ``pairs`` may pass
+    already materialised pairs (see ``extracts.tracked_repo_language_pairs``)
+    instead of ``repo_languages``.
     """
     rows = us_commit_rows(commit_log, offsets).select(
         "commit",
@@ -73,10 +73,8 @@ def commit_mentions(commit_log: DataFrame, repo_languages: DataFrame | None,
         dates.event_date(F.col("author.date")).alias("event_date"),
         places.offset_zone(F.col("author.tz_offset"), offsets).alias("timezone"),
     )
-    if tracked is None:
+    if pairs is None:
         pairs = extracts.tracked_repo_language_pairs(repo_languages, vocabulary)
-    else:
-        pairs = tracked.select("repo", F.explode("languages").alias("language"))
     return rows.join(pairs, "repo").select("commit", "repo", "event_date", "timezone", "language")
 
 

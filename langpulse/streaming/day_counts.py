@@ -16,7 +16,9 @@ state store.
   key, the value of the latest batch -- an upsert.
 * The static lookups (repository classification, asker zones) are computed
   once per start and written under the work folder, so micro-batches join a
-  materialised table instead of re-deriving it.
+  materialised table instead of re-deriving it.  Micro-batches run without
+  adaptive execution, so a lookup is broadcast when its row count is under
+  ``LOOKUP_BROADCAST_ROWS`` and joined by shuffle otherwise.
 """
 
 from __future__ import annotations
@@ -28,10 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from langpulse.operators import extracts, mentions
+from langpulse.operators.joins import bounded_broadcast
 from langpulse.schemas import TABLE_SCHEMAS
 from langpulse.sources.tables import Tables
 
 SOURCE_TABLES = {"commits": "commit_log", "questions": "questions", "jobs": "job_adverts"}
+# Largest static lookup a micro-batch join broadcasts.
+LOOKUP_BROADCAST_ROWS = 2_000_000
 KEYS = ("event_date", "language")
 
 
@@ -47,12 +52,12 @@ def day_mentions(spark: SparkSession, source: str, raw: DataFrame, static_folder
     """Mentions ``(event_date, language)`` of a (streaming) raw table."""
     t = Tables(spark, static_folder)
     if source == "commits":
-        tracked = _materialise(extracts.tracked_repo_languages(t.repo_languages), work_folder,
-                               "tracked_repos")
-        rows = mentions.commit_mentions(raw, None, tracked=tracked)
+        pairs = _materialise(extracts.tracked_repo_language_pairs(t.repo_languages), work_folder,
+                             "tracked_repo_languages")
+        rows = mentions.commit_mentions(raw, None, pairs=bounded_broadcast(pairs, LOOKUP_BROADCAST_ROWS))
     elif source == "questions":
         askers = _materialise(extracts.user_zones(t.qa_users), work_folder, "asker_zones")
-        rows = mentions.question_mentions(raw, None, askers=askers)
+        rows = mentions.question_mentions(raw, None, askers=bounded_broadcast(askers, LOOKUP_BROADCAST_ROWS))
     elif source == "jobs":
         rows = mentions.job_mentions(raw, t.state_zones)
     else:
