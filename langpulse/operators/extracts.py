@@ -49,13 +49,17 @@ def repo_language_extract(repo_languages: DataFrame) -> DataFrame:
 def combine_repo_languages(repo_languages: DataFrame) -> DataFrame:
     """Every non-NULL language name of a repository, sorted and comma-joined.
 
-    Repeats from repeated rows or lists are kept.  The list per repository is
-    bounded by the size of its listings, never by the number of commits.
+    Repeats from repeated rows or lists are kept.  Names are counted per
+    repository first (map-side), so a repository is collected as its distinct
+    names with their counts -- bounded by the number of language names, not
+    by how many listing rows repeat them -- and only then expanded.
     """
     names = repo_language_extract(repo_languages).where(F.col("language").isNotNull())
-    return names.groupBy("repo").agg(
-        F.array_join(F.array_sort(F.collect_list("language")), ",").alias("languages")
-    )
+    counted = names.groupBy("repo", "language").agg(F.count("*").alias("times"))
+    per_repo = counted.groupBy("repo").agg(
+        F.array_sort(F.collect_list(F.struct("language", "times"))).alias("names"))
+    repeated = F.transform("names", lambda n: F.array_repeat(n["language"], n["times"].cast("int")))
+    return per_repo.select("repo", F.array_join(F.flatten(repeated), ",").alias("languages"))
 
 
 def tracked_repo_language_pairs(repo_languages: DataFrame,
