@@ -40,3 +40,14 @@ def test_question_scan_is_pruned(spark, sf0001):
 def test_spike_day_scan_is_one_day(spark, sf0001):
     text = plan(q.repo_activity_on_day(spark, sf0001))
     assert "GreaterThanOrEqual(author.date,2016-01-03" in text and "LessThan(author.date,2016-01-04" in text
+
+
+ALL_QUERIES = sorted(n for n in dir(q) if not n.startswith("_") and callable(getattr(q, n))
+                     and getattr(getattr(q, n), "__module__", "") == q.__name__)
+
+
+@pytest.mark.parametrize("name", ALL_QUERIES)
+def test_no_cross_products_or_python(spark, sf0001, name):
+    text = plan(getattr(q, name)(spark, sf0001))
+    for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert node not in text, (name, node)
