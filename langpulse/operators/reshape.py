@@ -114,18 +114,21 @@ def series(counts: DataFrame, axis: str, fill_zero: bool = False,
     pos, length = axis_position(axis, start)
     staged = counts.select("source", "language", pos.alias("pos"), "n")
     staged = staged.where(F.col("pos").isNotNull() & (F.col("pos") >= 0) & (F.col("pos") < length))
-    cells = staged.groupBy("source", "language", "pos").agg(F.sum("n").alias("n"))
-    points = cells.groupBy("source", "language").agg(
-        F.map_from_entries(F.collect_list(F.struct("pos", "n"))).alias("points"))
-    grid = source_language_grid(counts.sparkSession)
+    cells = staged.groupBy("source", "language", "pos").agg(F.sum("n").cast("bigint").alias("n"))
+    # Every (source, language) pair enters as an empty point, so pairs without
+    # mentions still get a series; collect_list skips the NULL entries.
+    grid = source_language_grid(counts.sparkSession).select(
+        "source", "language", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("bigint").alias("n"))
+    entry = F.when(F.col("pos").isNotNull(), F.struct(F.col("pos").cast("int").alias("pos"), "n"))
+    points = cells.select("source", "language", F.col("pos").cast("int").alias("pos"), "n").unionByName(
+        grid).groupBy("source", "language").agg(F.map_from_entries(F.collect_list(entry)).alias("points"))
 
     def cell(i: Column) -> Column:
         value = F.try_element_at(F.col("points"), i)
         return F.coalesce(value, F.lit(0).cast("bigint")) if fill_zero else value
 
     values = F.transform(F.sequence(F.lit(0), F.lit(length - 1)), cell)
-    return grid.join(points, ["source", "language"], "left").select(
-        "source", "language", values.cast("array<bigint>").alias("counts"))
+    return points.select("source", "language", values.cast("array<bigint>").alias("counts"))
 
 
 # ------------------------------------------------------- shares and ranks
