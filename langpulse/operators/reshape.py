@@ -168,11 +168,13 @@ def zone_share(counts: DataFrame) -> DataFrame:
 def compare_sources(counts: DataFrame, sources: Sequence[str] = rules.SOURCES,
                     vocabulary: Sequence[str] = rules.TRACKED_LANGUAGES) -> DataFrame:
     """The sources' language totals side by side; 0 where a source has none."""
-    totals = source_totals(counts)
-    side_by_side = totals.groupBy("language").agg(*[
-        F.sum(F.when(F.col("source") == s, F.col("n"))).alias(s) for s in sources])
-    return language_list(counts.sparkSession, vocabulary).join(side_by_side, "language", "left").select(
-        "language", *[F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias(s) for s in sources])
+    # Each tracked language enters as an empty row, so languages without mentions keep a row.
+    languages = language_list(counts.sparkSession, vocabulary).select(
+        F.lit(None).cast("string").alias("source"), "language", F.lit(None).cast("bigint").alias("n"))
+    rows = counts.select("source", "language", F.col("n").cast("bigint").alias("n")).unionByName(languages)
+    return rows.where(F.col("language").isin(list(vocabulary))).groupBy("language").agg(*[
+        F.coalesce(F.sum(F.when(F.col("source") == s, F.col("n"))), F.lit(0)).cast("bigint").alias(s)
+        for s in sources])
 
 
 def ask_hire_ratio(counts: DataFrame,
