@@ -59,9 +59,15 @@ def question_wide(counts: DataFrame, dimension: str) -> DataFrame:
     if dimension == "total":
         wide = pivot(reports.total(counts), None)
         return wide.select(F.lit("Number Per Year").alias("label"), *wide.columns)
+    def with_axis(long, key, axis):
+        """Add one empty row per axis point, so every point gets a report row."""
+        empty = axis.select(F.col(key), F.lit(None).cast("string").alias("language"),
+                            F.lit(None).cast("bigint").alias("n"))
+        return long.select(key, "language", "n").unionByName(empty)
+
     if dimension == "day":
-        wide = pivot(reports.by_day(counts).withColumnRenamed("event_date", "date"), "date")
-        return reshape.day_axis(spark).select("date").join(wide, "date", "left").orderBy("date")
+        long = reports.by_day(counts).withColumnRenamed("event_date", "date")
+        return pivot(with_axis(long, "date", reshape.day_axis(spark)), "date").orderBy("date")
     if dimension == "month":
         # Empty rows for the twelve months put every month on the report; one
         # rollup then yields the month rows and the total row in a single aggregate.
@@ -74,15 +80,13 @@ def question_wide(counts: DataFrame, dimension: str) -> DataFrame:
             F.grouping("month").alias("is_total"))
         return rolled.orderBy("is_total", "month").drop("is_total")
     if dimension == "weekday":
-        wide = pivot(reports.by_day_name(counts), "day_name")
-        axis = reshape.labelled_axis(spark, rules.WEEKDAY_NAMES).select(
-            "pos", F.col("label").alias("day_name"))
-        return axis.join(wide, "day_name", "left").orderBy("pos").drop("pos")
+        axis = reshape.labelled_axis(spark, rules.WEEKDAY_NAMES).select(F.col("label").alias("day_name"))
+        wide = pivot(with_axis(reports.by_day_name(counts), "day_name", axis), "day_name")
+        return wide.orderBy(position_in("day_name", rules.WEEKDAY_NAMES))
     if dimension == "timezone":
-        wide = pivot(reports.by_timezone(counts), "timezone")
-        axis = reshape.labelled_axis(spark, QUESTION_ZONE_ROWS).select(
-            "pos", F.col("label").alias("timezone"))
-        return axis.join(wide, "timezone", "left").orderBy("pos").drop("pos")
+        axis = reshape.labelled_axis(spark, QUESTION_ZONE_ROWS).select(F.col("label").alias("timezone"))
+        wide = pivot(with_axis(reports.by_timezone(counts), "timezone", axis), "timezone")
+        return wide.orderBy(position_in("timezone", QUESTION_ZONE_ROWS))
     raise ValueError(dimension)
 
 
