@@ -39,7 +39,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 REGISTERS = 128
 MANTISSA_BITS = 10
-BLOCK = 128  # classes of one bucket that meet in one task at a time, twice
+BLOCK = 1024  # classes of one bucket that meet in one task at a time, twice
 MAX_BROADCAST_IDS = 1_000_000
 
 # Two unlike sets agree in a register if leading zeros (1 in 3) and mantissas agree.
