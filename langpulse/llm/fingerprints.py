@@ -20,7 +20,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKEN = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}]|\S{1,12}"
+# Thai to Lao, Khmer, Kana and Han are written without spaces.
+TOKEN = r"[\u0E00-\u0EFF\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF]|\S{1,12}"
 KMER_TOKENS = 3
 SLOTS = 32
 PART_BITS = 6  # two parts for each slot
@@ -33,73 +34,74 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _after_other(sorted_values: Column, bits: int, same: bool) -> Column:
-    """Values whose predecessor agrees (or not) in all but the lowest ``bits``; values are sorted."""
-    def kept(pair: Column) -> Column:
-        agree = F.shiftright(pair["x"], bits).eqNullSafe(F.shiftright(pair["before"], bits))
-        return pair["x"].isNotNull() & (agree if same else ~agree)
+def _runs(values: Column, bits: int, later: bool = False) -> Column:
+    """The first value of each run that agrees in all but the lowest ``bits``, or the later ones.
 
-    before = F.concat(F.array(F.lit(None).cast("long")), sorted_values)
-    pairs = F.zip_with(sorted_values, before, lambda x, y: F.struct(x.alias("x"), y.alias("before")))
-    return F.transform(F.filter(pairs, kept), lambda pair: pair["x"])
+    ``values`` is sorted, and a name for an array, not an expression that makes one.
+    """
+    agrees = lambda x, i: (i > 0) & (F.shiftright(x, bits) == F.shiftright(F.get(values, i - 1), bits))
+    return F.filter(values, agrees if later else lambda x, i: ~F.coalesce(agrees(x, i), F.lit(False)))
 
 
-def _numbered(repeats: Column) -> Column:
-    """Hash and place of second and later occurrences, each with its number."""
-    starts = F.filter(
-        F.transform(F.zip_with(repeats, F.concat(F.array(F.lit(None).cast("long")), repeats),
-                               lambda x, y: F.shiftright(x, PLACE_BITS).eqNullSafe(F.shiftright(y, PLACE_BITS))),
-                    lambda same, i: F.when(~same, i)), lambda i: i.isNotNull())
-    # The shifted copy is one longer, so the last start is the end of the array.
-    return _with(starts, lambda s: F.flatten(F.zip_with(
-        F.slice(s, 1, F.size(s) - 1), F.slice(s, 2, F.size(s)),
-        lambda a, b: F.transform(F.slice(repeats, a + 1, b - a), lambda x, i: _placed(x, i + 1)))))
+def _kmers(hashes: Column) -> Column:
+    """Hash of each k-mer of hashed tokens, its place in the lowest bits; sorted.  Fewer tokens make one k-mer."""
+    n = F.size(hashes)
+    firsts = F.slice(hashes, 1, F.greatest(n - (KMER_TOKENS - 1), F.least(n, F.lit(1))))
+    return F.sort_array(F.transform(firsts, lambda x, i: _placed(
+        F.xxhash64(x, *(F.get(hashes, i + k) for k in range(1, KMER_TOKENS))), i.cast("long"))))
 
 
-def _placed(value: Column, occurrence: Column) -> Column:
-    """The hash of a numbered k-mer with the k-mer's place in its lowest bits."""
-    hashed = F.xxhash64(F.shiftright(value, PLACE_BITS), occurrence)
-    return hashed.bitwiseAND(F.lit(~PLACES)).bitwiseOR(value.bitwiseAND(F.lit(PLACES)))
+def _placed(hashed: Column, place: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(~PLACES)).bitwiseOR(place.bitwiseAND(F.lit(PLACES)))
 
 
-def _kmers(tokens: Column) -> Column:
-    """Hash of each k-mer, with its place in the lowest bits; sorted.  Fewer tokens make one k-mer."""
-    shifted = F.arrays_zip(tokens, F.slice(tokens, 2, F.greatest(F.size(tokens), F.lit(1))),
-                           F.slice(tokens, 3, F.greatest(F.size(tokens), F.lit(1))))
-    full = F.slice(shifted, 1, F.greatest(F.size(tokens) - (KMER_TOKENS - 1), F.least(F.size(tokens), F.lit(1))))
-    return F.sort_array(F.transform(full, lambda kmer, i: F.xxhash64(kmer).bitwiseAND(F.lit(~PLACES))
-                                    .bitwiseOR(i.cast("long").bitwiseAND(F.lit(PLACES)))))
+def _numbered(repeats: Column) -> Column:
+    """Second and later occurrences of k-mers, hashed anew with their number; sorted input."""
+    n = F.size(repeats)
+    opens = lambda i: (i == 0) | (F.shiftright(F.get(repeats, i), PLACE_BITS)
+                                  != F.shiftright(F.get(repeats, F.greatest(i - 1, F.lit(0))), PLACE_BITS))
+    starts = F.concat(F.filter(F.sequence(F.lit(0), n - 1), opens), F.array(n))
+    renumbered = lambda x, i: _placed(F.xxhash64(F.shiftright(x, PLACE_BITS), i + 1), x)
+    return _with(starts, lambda s: F.flatten(F.transform(F.slice(s, 1, F.size(s) - 1), lambda a, k: F.transform(
+        F.slice(repeats, a + 1, F.get(s, k + 1) - a), renumbered))))
+
+
+def _with_repeats(kmers: Column) -> Column:
+    """Occurrence-numbered k-mers, sorted: the first occurrence keeps its hash."""
+    return _with(_runs(kmers, PLACE_BITS), lambda firsts: F.when(F.size(firsts) == F.size(kmers), kmers).otherwise(
+        F.sort_array(F.concat(firsts, _with(_runs(kmers, PLACE_BITS, later=True), _numbered)))))
 
 
 def _slots(smallest: Column) -> Column:
-    """The 32 slot hashes from the smallest k-mer of each part; NULL where both parts are empty."""
-    part = lambda x: F.shiftrightunsigned(x, 64 - PART_BITS)
+    """One hash per slot, the slot's number in its highest bits, from the smallest k-mer of each part.
+
+    A slot with one empty part hashes the k-mer it has; one with two is left out.
+    """
+    slot = lambda x: F.shiftright(x, 65 - PART_BITS)
     place = lambda x: x.bitwiseAND(F.lit(PLACES))
     kmer = lambda x: F.shiftright(x, PLACE_BITS)
 
-    def slot(i: Column) -> Column:
-        own = F.array_sort(F.filter(smallest, lambda x: F.shiftright(part(x), 1) == i),
-                           lambda x, y: (place(x) - place(y)).cast("int"))
-        return F.when(F.size(own) > 0, F.xxhash64(F.transform(own, kmer)))
+    def hashed(x: Column, i: Column) -> Column:
+        after = F.get(smallest, i + 1)
+        pair = F.when(place(x) <= place(after), F.xxhash64(kmer(x), kmer(after))) \
+            .otherwise(F.xxhash64(kmer(after), kmer(x)))
+        value = F.when(slot(x) == slot(after), pair).otherwise(F.xxhash64(kmer(x)))
+        rest = F.lit((1 << (65 - PART_BITS)) - 1)
+        return value.bitwiseAND(rest).bitwiseOR(x.bitwiseAND(F.bitwise_not(rest)))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), slot)
+    return _with(F.transform(smallest, hashed), lambda found: _runs(found, 65 - PART_BITS))
 
 
 def signature(text: Column) -> Column:
-    """The fingerprint as an array of 32 numbers, NULL where a short text has nothing to say."""
+    """The fingerprint as an array of up to 32 numbers; short texts fill fewer slots."""
     tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), 0)
-    numbered = _with(_with(tokens, _kmers), lambda kmers: F.concat(
-        F.transform(_after_other(kmers, PLACE_BITS, same=False), lambda x: _placed(x, F.lit(0))),
-        _with(_after_other(kmers, PLACE_BITS, same=True),
-              lambda r: F.when(F.size(r) > 0, _numbered(r)).otherwise(F.array().cast("array<bigint>")))))
-    return _with(_after_other(F.sort_array(numbered), 64 - PART_BITS, same=False), _slots)
+    hashes = F.transform(tokens, lambda token: F.xxhash64(token))
+    return _with(_with(_with(_with(hashes, _kmers), _with_repeats), lambda x: _runs(x, 64 - PART_BITS)), _slots)
 
 
 def fingerprint_text(signature: Column) -> Column:
-    """A signature as text: eight hexadecimal digits a slot, dashes for an empty one."""
-    digits = lambda x: F.coalesce(F.right(F.lpad(F.hex(x), 16, "0"), F.lit(8)), F.lit("-" * 8))
-    return F.when(F.exists(signature, lambda x: x.isNotNull()),
-                  F.array_join(F.transform(signature, digits), "")).otherwise("")
+    """A signature as text: sixteen hexadecimal digits for each slot that is filled."""
+    return F.array_join(F.transform(signature, lambda x: F.lpad(F.hex(x), 16, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -108,6 +110,6 @@ def likeness(a: Column, b: Column) -> Column:
     A slot agrees when both its k-mers do, so the square root of the share of
     agreeing slots estimates the share of common k-mers.
     """
-    pairs = F.filter(F.arrays_zip(a.alias("x"), b.alias("y")), lambda p: p["x"].isNotNull() | p["y"].isNotNull())
-    return _with(pairs, lambda slots: F.when(F.size(slots) == 0, 1.0).otherwise(
-        F.sqrt(F.size(F.filter(slots, lambda p: p["x"] == p["y"])) / F.size(slots))))
+    slots = lambda x: F.transform(x, lambda y: F.shiftright(y, 65 - PART_BITS))
+    filled = F.size(F.array_union(slots(a), slots(b)))
+    return F.when(filled == 0, 1.0).otherwise(F.sqrt(F.size(F.array_intersect(a, b)) / filled))
