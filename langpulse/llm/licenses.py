@@ -158,7 +158,7 @@ def rules() -> tuple[tuple[str, str, str], ...]:
             out.append((f"{label}-{version}", "creative commons",
                         f"creative commons {long}(?: [^ ]+)?(?: licen[sc]e)? {number}"))
     for label, names, versions in VERSIONED:
-        for version in versions:
+        for version in sorted(versions, key=lambda v: v.endswith(".0")):  # "2 1" before "2", which it begins with
             out += [(f"{label}-{version}", _keyword(name), f"{name} ?{_version_words(version)}") for name in names]
     out += [(label, f"cc {short}", f"cc {short}") for label, short, _ in CC_CLAUSES]
     out += [(label, "creative commons", f"creative commons {long}") for label, _, long in CC_CLAUSES]

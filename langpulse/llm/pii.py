@@ -9,7 +9,8 @@ look-alike letters, full-width characters, digits of other scripts, invisible
 characters, spelled digits ("four two") and "at"/"dot" spellings, and keeps for
 every rewritten piece where it came from.  The same detectors then run over the
 copy, and each finding that touches a rewritten piece is mapped back to the
-source characters, unless a plain finding of its kind is already there.
+source characters, unless a plain finding of its kind already covers a part
+that it doesn't.
 
 A NULL or empty text has no findings.  Offsets count code points; ends are
 exclusive.  Repeated rows are searched each for themselves.
@@ -166,7 +167,9 @@ def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[
         if k == len(starts) or starts[k] >= end:
             continue  # nothing in it was rewritten
         a, b = source(start)[0], source(end - 1)[1]
-        if not any(kind == other and a < y and x < b for x, y, other in plain):
+        # A wider finding is news: the plain rules may have seen the undisguised rest of it.
+        if not any(kind == other and a < y and x < b and not (a <= x and y <= b and b - a > y - x)
+                   for x, y, other in plain):
             out.append((a, b, kind))
     return out
 
