@@ -78,23 +78,23 @@ def _save(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _counts(t: Tables, source: str) -> DataFrame:
-    if source == "commits":
-        return mentions.commit_mention_counts(t.commit_log, t.repo_languages)
-    if source == "questions":
-        return mentions.question_mention_counts(t.questions, t.qa_users)
-    return mentions.job_mention_counts(t.job_adverts, t.state_zones)
-
-
 def publish(spark: SparkSession, tables: str, out: str, sources=rules.SOURCES) -> None:
+    """Write the reports and extracts of the given sources; only their tables are read."""
+    if unknown := set(sources) - set(rules.SOURCES):
+        raise ValueError(f"unknown sources: {', '.join(sorted(unknown))}")
     t = Tables(spark, tables)
     for source in sources:
         base = f"{out}/{source}"
-        counts = _save(_counts(t, source), f"{base}/mention_counts")
-        wide_input = counts
-        if source == "jobs":
-            wide_input = _save(mentions.job_bucket_counts(t.job_adverts, t.state_zones),
-                               f"{base}/advert_bucket_counts")
+        buckets = None
+        if source == "commits":
+            found = mentions.commit_mention_counts(t.commit_log, t.repo_languages)
+        elif source == "questions":
+            found = mentions.question_mention_counts(t.questions, t.qa_users)
+        else:
+            buckets = _save(mentions.job_bucket_counts(t.job_adverts, t.state_zones), f"{base}/advert_bucket_counts")
+            found = mentions.bucket_mention_counts(buckets)
+        counts = _save(found, f"{base}/mention_counts")
+        wide_input = counts if buckets is None else buckets
         for dimension in reports.DIMENSIONS:
             spec = LINE_BUCKETS[dimension]
             if spec is not None:
@@ -113,11 +113,13 @@ def publish(spark: SparkSession, tables: str, out: str, sources=rules.SOURCES) -
                                         sinks.json_record(report.columns).alias("record"))
                 sinks.write_json_records(records, f"{base}/{name}_json")
     ex = f"{out}/extracts"
-    sinks.write_csv(extracts.commit_extract(t.commit_log), f"{ex}/commit_extract")
-    sinks.write_csv(extracts.repo_language_extract(t.repo_languages), f"{ex}/repo_languages")
-    sinks.write_csv(extracts.combine_repo_languages(t.repo_languages), f"{ex}/repos")
-    sinks.write_csv(extracts.question_extract(t.questions), f"{ex}/questions")
-    sinks.write_csv(extracts.user_extract(t.qa_users), f"{ex}/users")
+    if "commits" in sources:
+        sinks.write_csv(extracts.commit_extract(t.commit_log), f"{ex}/commit_extract")
+        sinks.write_csv(extracts.repo_language_extract(t.repo_languages), f"{ex}/repo_languages")
+        sinks.write_csv(extracts.combine_repo_languages(t.repo_languages), f"{ex}/repos")
+    if "questions" in sources:
+        sinks.write_csv(extracts.question_extract(t.questions), f"{ex}/questions")
+        sinks.write_csv(extracts.user_extract(t.qa_users), f"{ex}/users")
 
 
 def run_query(spark: SparkSession, name: str, tables: str, out: str, fmt: str) -> None:
@@ -153,7 +155,8 @@ def main(argv=None) -> int:
     r.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     r.add_argument("--master", default=None)
     for name, text in (("lines-to-wide", "count lines to the wide day report CSV"),
-                       ("report-to-json", "a wide report CSV to a JSON array of records")):
+                       ("report-to-json", "a wide report CSV to a JSON array of records"),
+                       ("stream-report", "the current counts of a report that a stream keeps")):
         c = sub.add_parser(name, help=text)
         c.add_argument("--input", required=True)
         c.add_argument("--output", required=True)
@@ -175,6 +178,8 @@ def main(argv=None) -> int:
         lines_to_wide(spark, args.input, args.output)
     elif args.command == "report-to-json":
         report_to_json(spark, args.input, args.output)
+    elif args.command == "stream-report":
+        sinks.write_csv(day_counts.read_day_counts(spark, args.input), args.output)
     elif args.command == "stream":
         query = day_counts.start_day_counts(
             spark, args.source, args.landing, args.tables, args.report, args.checkpoint,

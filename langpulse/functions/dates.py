@@ -55,6 +55,7 @@ def us_date_key(d: Column) -> Column:
 
 
 US_DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+SHORT_DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$"
 
 
 def parse_us_date(text: Column) -> Column:
@@ -64,3 +65,10 @@ def parse_us_date(text: Column) -> Column:
     13/45/2016 -- gives NULL instead of failing the job.
     """
     return F.when(text.rlike(US_DATE_SHAPE), F.try_to_date(text, "M/d/yyyy"))
+
+
+def parse_report_date(value: Column) -> Column:
+    """A report file's date: ``M/d/yyyy``, ``M/d/yy`` or ISO text, or already a date; NULL if it is none."""
+    text = F.trim(value.cast("string"))
+    return F.coalesce(parse_us_date(text), F.when(text.rlike(SHORT_DATE_SHAPE), F.try_to_date(text, "M/d/yy")),
+                      F.when(text.rlike("^[0-9]{4}-"), text.try_cast("date")))

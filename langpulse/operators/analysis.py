@@ -65,9 +65,12 @@ def spike_repo_drilldown(commit_log: DataFrame, repo_languages: DataFrame,
             [], "event_date date, language string, repo string, cnt bigint")
     day = top["event_date"].isoformat()
     day_commits = commit_log.where(dates.on_day(F.col("author.date"), day))
-    rows = mentions.commit_mentions(day_commits, repo_languages)
-    return (rows.where(F.col("language") == top["language"])
-            .groupBy("event_date", "language", "repo").agg(F.count("*").alias("cnt"))
+    # One repository may hold most of the day's commits: count before the join.
+    counted = (mentions.us_commit_rows(day_commits).select(F.explode("repo_name").alias("repo"))
+               .groupBy("repo").agg(F.count("*").alias("cnt")))
+    pairs = extracts.tracked_repo_language_pairs(repo_languages).where(F.col("language") == top["language"])
+    return (counted.join(pairs, "repo")
+            .select(F.lit(top["event_date"]).alias("event_date"), "language", "repo", "cnt")
             .orderBy(F.desc("cnt"), F.asc("repo")))
 
 

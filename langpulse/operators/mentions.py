@@ -242,7 +242,11 @@ def job_bucket_counts(job_adverts: DataFrame, state_zones: DataFrame,
 def job_mention_counts(job_adverts: DataFrame, state_zones: DataFrame,
                        vocabulary: Sequence[str] = rules.TRACKED_LANGUAGES,
                        aliases: Mapping[str, str] = rules.JOB_ALIASES) -> DataFrame:
-    buckets = job_bucket_counts(job_adverts, state_zones, vocabulary, aliases)
+    return bucket_mention_counts(job_bucket_counts(job_adverts, state_zones, vocabulary, aliases), vocabulary)
+
+
+def bucket_mention_counts(buckets: DataFrame, vocabulary: Sequence[str] = rules.TRACKED_LANGUAGES) -> DataFrame:
+    """The mention counts that counts per (day, zone) bucket hold."""
     return unpivot_counts(buckets, ["event_date", "timezone"],
                           {lang: rules.column_name(lang) for lang in vocabulary})
 

@@ -85,11 +85,12 @@ def language_list(spark: SparkSession, vocabulary: Sequence[str] = rules.TRACKED
 # ----------------------------------------------------------------- series
 
 
-def axis_position(axis: str, start: str = rules.PERIOD_START) -> tuple[Column, int]:
+def axis_position(axis: str, start: str = rules.PERIOD_START,
+                  end: str = rules.PERIOD_END) -> tuple[Column, int]:
     """Position expression over ``event_date``/``timezone`` and the axis length."""
     d = F.col("event_date")
     if axis == "day":
-        return F.datediff(d, F.lit(start).cast("date")), _period_days(start, rules.PERIOD_END)
+        return F.datediff(d, F.lit(start).cast("date")), _period_days(start, end)
     if axis == "month":
         return dates.month_number(d) - 1, 12
     if axis == "weekday":
@@ -111,7 +112,7 @@ def series(counts: DataFrame, axis: str, fill_zero: bool = False,
     the axis are ignored; empty points are NULL, or 0 with ``fill_zero``.
     The array per pair is bounded by the axis length.
     """
-    pos, length = axis_position(axis, start)
+    pos, length = axis_position(axis, start, end)
     staged = counts.select("source", "language", pos.alias("pos"), "n")
     staged = staged.where(F.col("pos").isNotNull() & (F.col("pos") >= 0) & (F.col("pos") < length))
     cells = staged.groupBy("source", "language", "pos").agg(F.sum("n").cast("bigint").alias("n"))
@@ -208,18 +209,20 @@ def normalize_wide(wide: DataFrame, key: str | None, dimension: str,
     """Bring one wide report to the common layout.
 
     Output: ``dimension, bucket, <tracked languages in vocabulary order>``.
-    Column names are trimmed and lower-cased first (so ``" ruby"`` and
-    ``JavaScript`` are found), extra columns such as ``nodejs`` are dropped,
-    zones become upper case, day names become weekday numbers, dates become
-    ``yyyy-MM-dd`` and a month total row is left out.
+    Languages are found under any heading that names them (``" ruby"``,
+    ``C#``, ``c_sharp``), extra columns such as ``nodejs`` are dropped, zones
+    become upper case, day names become weekday numbers, dates become
+    ``yyyy-MM-dd`` and counts such as ``16.0`` whole numbers.  Rows of the month
+    report that total the year, labelled or not, are left out.  A day that is
+    no date keeps its row under a NULL bucket.
     """
-    renamed = wide.select(*[F.col(f"`{c}`").alias(c.strip().lower()) for c in wide.columns])
+    renamed = wide.select(*[F.col(f"`{c}`").alias(rules.report_column(c)) for c in wide.columns])
     wanted = {rules.column_name(v): v for v in vocabulary}
     present = {c for c in renamed.columns}
     if key is None:
         bucket = F.lit(None).cast("string")
     else:
-        k = F.col(key.strip().lower())
+        k = F.col(f"`{rules.report_column(key)}`")
         if dimension == "timezone":
             bucket = F.upper(F.trim(k))
         elif dimension == "weekday":
@@ -229,13 +232,13 @@ def normalize_wide(wide: DataFrame, key: str | None, dimension: str,
                 number = F.when(test, str(i)) if number is None else number.when(test, str(i))
             bucket = F.coalesce(number, k.cast("string"))
         elif dimension == "day":
-            bucket = F.date_format(k.cast("date"), "yyyy-MM-dd")
+            bucket = F.date_format(dates.parse_report_date(k), "yyyy-MM-dd")
         else:
             bucket = k.cast("string")
         if dimension == "month":
-            renamed = renamed.where(k.isNotNull())
+            renamed = renamed.where(k.cast("string").try_cast("int").isNotNull())
     cells = [
-        (F.col(f"`{c}`") if c in present else F.lit(None)).cast("bigint").alias(c)
-        for c in wanted if c not in drop
+        (F.col(f"`{c}`") if c in present else F.lit(None)).cast("string").try_cast("decimal(20,0)")
+        .cast("bigint").alias(c) for c in wanted if c not in drop
     ]
     return renamed.select(F.lit(dimension).alias("dimension"), bucket.alias("bucket"), *cells)

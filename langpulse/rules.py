@@ -27,6 +27,11 @@ def column_name(language: str) -> str:
     return COLUMN_NAMES.get(language, language)
 
 
+def report_column(heading: str) -> str:
+    """Column name for a heading of a report file: ``C#``, `` c#`` and ``c_sharp`` are one language."""
+    return column_name(heading.strip().lower())
+
+
 # Question tags: keywords tested as lower-case substrings of each tag, in the
 # study's order; "js" is reported as javascript.  The bare "c" is not among
 # them: it is tested as a whole stripped tag and weighted ten times, because

@@ -53,8 +53,13 @@ def read_csv_positional(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def read_latin1_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """ISO-8859-1 CSV with a header and quoted multi-line fields; selects columns by name."""
-    raw = spark.read.options(header=True, multiLine=True, encoding="ISO-8859-1", **CSV_QUOTING).csv(path)
+    """ISO-8859-1 CSV with a header and quoted multi-line fields; selects columns by name.
+
+    An unquoted empty field is NULL and a quoted one is empty text: no field
+    can hold the control character that is named as the only text for NULL.
+    """
+    raw = spark.read.options(header=True, multiLine=True, encoding="ISO-8859-1", nullValue="\u0001",
+                             **CSV_QUOTING).csv(path)
     return raw.select(*[F.col(f"`{c}`") for c in columns])
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 import json
 
+import pytest
+
 from langpulse import cli
 from langpulse.operators.joins import bounded_broadcast
 from langpulse.plans import queries as q
@@ -103,3 +105,14 @@ def test_published_wide_files_normalize_back(spark, sf0001, tmp_path):
             got = {(source, r.dimension, r.bucket): tuple(r)[2:] for r in norm.collect()}
             want = {k: v for k, v in expected.items() if k[0] == source and k[1] == dimension}
             assert got == want, (source, dimension)
+
+
+def test_publish_reads_only_the_tables_of_its_sources(spark, sf0001, tmp_path):
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    for name in ("job_adverts", "state_zones"):
+        (tables / f"{name}.parquet").symlink_to(f"{sf0001}/{name}.parquet")
+    cli.publish(spark, str(tables), str(tmp_path / "out"), ["jobs"])
+    assert not (tmp_path / "out" / "extracts").exists()
+    with pytest.raises(ValueError, match="adverts"):
+        cli.publish(spark, str(tables), str(tmp_path / "other"), ["adverts"])

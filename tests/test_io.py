@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 from duckdb_compare import bag_difference, spark_rows
 
@@ -97,3 +98,18 @@ def test_register_views_names_the_tables(spark, sf0001):
     assert spark.sql("SELECT count(*) AS n FROM state_zones").first().n == \
         Tables(spark, sf0001).state_zones.count()
     assert spark.table("commit_log").schema["author"].dataType.fieldNames() == ["name", "email", "date", "tz_offset"]
+
+
+def test_latin1_scan_keeps_empty_text_apart_from_null(spark, tmp_path):
+    (tmp_path / "rows.csv").write_bytes('a,b\n"",x\n,"é\nz"\n'.encode("latin-1"))
+    rows = readers.read_latin1_csv(spark, str(tmp_path / "rows.csv"), ["a", "b"]).collect()
+    assert [tuple(r) for r in rows] == [("", "x"), (None, "é\nz")]
+
+
+def test_count_lines_find_languages_in_any_case_and_reject_the_rest(spark):
+    schema = "bucket string, language string, n long"
+    lines = spark.createDataFrame([("01/03/2016", "C++", 5), ("1/3/16", "c#", 2)], schema)
+    row, = conversions.day_report_from_lines(lines).collect()
+    assert (row.cpp, row.c_sharp, row.java) == (5, 2, 0)
+    with pytest.raises(Exception, match="13/45/2016"):
+        conversions.day_report_from_lines(spark.createDataFrame([("13/45/2016", "c", 1)], schema)).collect()

@@ -170,3 +170,20 @@ def test_dashboard_records_match_normalized_rows(spark, sf001):
             row = norm[(source, chart, bucket)]
             for lang in rules.TRACKED_LANGUAGES:
                 assert record[lang] == row[rules.column_name(lang)]
+
+
+def test_normalize_wide_reads_published_headings(spark):
+    days = spark.createDataFrame([("12/23/16", "16.0", "2", "3"), ("13/45/16", "1", "1", "1")],
+                                 "Date string, `C++` string, `c#` string, `Objective-C` string")
+    good, bad = reshape.normalize_wide(days, "Date", "day").collect()
+    assert (good.bucket, good.cpp, good.c_sharp, good.objective_c) == ("2016-12-23", 16, 2, 3)
+    assert bad.bucket is None and bad.cpp == 1
+    months = spark.createDataFrame([("1", 4), ("Total", 9), (None, 9)], "month string, ` Ruby` int")
+    assert [(r.bucket, r.ruby) for r in reshape.normalize_wide(months, "month", "month").collect()] == [("1", 4)]
+
+
+def test_series_covers_the_given_period(spark):
+    counts = spark.sql("SELECT 'jobs' source, DATE'2017-01-02' event_date, 'PST' timezone, 'c' language, 3L n")
+    rows = reshape.series(counts, "day", start="2017-01-01", end="2017-01-10").where("source = 'jobs'").collect()
+    assert {len(r.counts) for r in rows} == {10}
+    assert [r.counts[1] for r in rows if r.language == "c"] == [3]
