@@ -76,16 +76,22 @@ def train(texts: list[str], toxic: np.ndarray, bits: int = BUCKET_BITS, dim: int
     prior = (toxic.sum() + 0.5) / (len(toxic) + 1)
     bias = float(np.log(prior / (1 - prior)))
     weights = np.zeros(1 << bits, dtype=np.float32)
-    bags = [np.unique(ngram_buckets(t, bits), return_counts=True) for t in texts]
     met = np.zeros(1 << bits, dtype=np.int64)
-    for buckets, _ in bags:
-        met[buckets] += 1
+    for text in texts:
+        met[np.unique(ngram_buckets(text, bits))] += 1
     kept = np.flatnonzero(met >= least_texts)
     if len(kept) == 0 or toxic.min() == toxic.max():
         return ToxicityModel(weights, bias)
     column = np.full(1 << bits, -1, dtype=np.int32)
     column[kept] = np.arange(len(kept))
-    bags = [(column[b][column[b] >= 0], (n[column[b] >= 0] / n.sum()).astype(np.float32)) for b, n in bags]
+
+    def bag(text: str) -> tuple[np.ndarray, np.ndarray, int]:
+        """Kept buckets, how often each stands in the text, and the size of the whole bag; six bytes a bucket."""
+        buckets = column[ngram_buckets(text, bits)]
+        held, times = np.unique(buckets[buckets >= 0], return_counts=True)
+        return held, times.clip(max=65_535).astype(np.uint16), max(len(buckets), 1)
+
+    bags = [bag(text) for text in texts]
     rng = np.random.default_rng(seed)
     embedding = rng.normal(0, 0.01, (len(kept), dim)).astype(np.float32)
     softmax = rng.normal(0, 1, (dim, 2)).astype(np.float32)
@@ -94,7 +100,7 @@ def train(texts: list[str], toxic: np.ndarray, bits: int = BUCKET_BITS, dim: int
         for start in range(0, len(order), batch):
             rows = order[start:start + batch]
             buckets = np.concatenate([bags[r][0] for r in rows])
-            shares = np.concatenate([bags[r][1] for r in rows]) * SCALE
+            shares = np.concatenate([bags[r][1] * np.float32(SCALE / bags[r][2]) for r in rows])
             owner = np.repeat(np.arange(len(rows)), [len(bags[r][0]) for r in rows])
             vectors = embedding[buckets]
             means = np.stack([np.bincount(owner, shares * vectors[:, d], len(rows)) for d in range(dim)], axis=1)
