@@ -10,8 +10,9 @@ Jaccard similarity of 0.75 shares none of the 32 bands in 5 of a million cases.
 Groups may be large, so work goes by what links them, not by pairs:
 
 1. Documents with equal sets form a class, and only one of them is compared.
-2. In every band bucket each class is compared with the bucket's smallest one.
-   That joins nearly every group.
+2. In every band bucket each class is compared with the one that meets most
+   others over all buckets, as the original of edited copies does.  That joins
+   nearly every group.
 3. Where a bucket still holds classes of different groups, only those are
    compared across groups, in blocks of bounded size.
 
@@ -145,19 +146,35 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         .select("a", "b").distinct()
 
 
-def _pairs_across_groups(members: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
+def _mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of those buckets that hold classes of different groups, with their ``group``."""
+    placed = members.join(groups.withColumnRenamed("node", "a"), "a", "left") \
+        .withColumn("group", F.coalesce("component", "a")).drop("component")
+    mixed = placed.groupBy("band", "key").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
+        .where("low < high").select("band", "key")
+    return saved(placed.join(mixed, ["band", "key"]), "mixed-buckets")
+
+
+def _pivot_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of a class and the most connected one of its bucket that look similar."""
+    pivots = members.groupBy("band", "key").agg(F.max_by("a", F.struct("near", "a")).alias("b"))
+    side = lambda name: classes.select(F.col("rep").alias(name), F.col("n_shingles").alias(f"n_{name}"),
+                                       F.col("bands").alias(f"bands_{name}"))
+    return members.join(pivots, ["band", "key"]).where("a != b").select("a", "b").distinct() \
+        .join(side("a"), "a").join(side("b"), "b") \
+        .where(_similar_sizes(F.col("n_a"), F.col("n_b"))) \
+        .where(estimate(F.col("bands_a"), F.col("bands_b")) >= LEAST_ESTIMATE).select("a", "b")
+
+
+def _pairs_across_groups(mixed: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs of one bucket that belong to different groups and look similar.
 
-    Buckets of one group are done.  The others are cut into blocks by a hash,
-    and every two blocks meet in a task of their own.
+    Buckets are cut into blocks by a hash, and every two blocks meet in a task
+    of their own.
     """
-    placed = members.join(groups.withColumnRenamed("node", "a"), "a", "left") \
-        .withColumn("group", F.coalesce("component", "a")).drop("component")
-    mixed = placed.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("group").alias("low"),
-                                              F.max("group").alias("high")) \
-        .where("low < high").select("band", "key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    sizes = mixed.groupBy("band", "key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int")
-    rows = placed.join(mixed, ["band", "key"]).withColumn("own", own) \
+    rows = mixed.join(sizes, ["band", "key"]).withColumn("own", own) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .select("band", "key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
                 "own", "a", "group") \
@@ -188,17 +205,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("id").alias("rep"), F.min("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands")),
         "classes")
     banded = classes.select(F.col("rep").alias("a"), F.posexplode("bands").alias("band", "key"))
-    shared = banded.groupBy("band", "key").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = banded.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(banded.join(shared, ["band", "key"]), "buckets")
+    near = members.groupBy("a").agg(F.sum("n").alias("near"))
+    members = saved(members.drop("n").join(near, "a"), "buckets")
 
-    side = lambda name: classes.select(F.col("rep").alias(name), F.col("n_shingles").alias(f"n_{name}"),
-                                       F.col("bands").alias(f"bands_{name}"))
-    stars = members.where("a != b").select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b") \
-        .where(_similar_sizes(F.col("n_a"), F.col("n_b"))) \
-        .where(estimate(F.col("bands_a"), F.col("bands_b")) >= LEAST_ESTIMATE).select("a", "b")
-    links = saved(_confirmed(saved(stars, "pairs"), docs), "links")
+    links = saved(_confirmed(saved(_pivot_pairs(members, classes), "pairs"), docs), "links")
     groups = components(links)
-    rest = saved(_pairs_across_groups(members, classes, groups), "pairs")
+    rest = saved(_pairs_across_groups(_mixed_buckets(members, groups), classes), "pairs")
     if not rest.isEmpty():
         groups = components(links.unionByName(_confirmed(rest, docs)))
 
