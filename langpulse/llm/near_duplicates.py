@@ -13,8 +13,9 @@ Groups may be large, so work goes by what links them, not by pairs:
 2. In every band bucket each class is compared with the one that meets most
    others over all buckets, as the original of edited copies does.  That joins
    nearly every group.
-3. Where a bucket still holds classes of different groups, only those are
-   compared across groups, in blocks of bounded size.
+3. Where a bucket still holds classes of different groups, those that look like
+   one of another group are compared with each other, in blocks of bounded
+   size.  A block gives only as many links as hold its groups together.
 
 Words are separated by ASCII white space; A-Z count as a-z.  With fewer than
 five words the whole sequence is the only shingle.  NULL texts and texts
@@ -28,6 +29,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,8 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 REGISTERS = 128
 MANTISSA_BITS = 10
-BLOCK = 1024  # classes of one bucket that meet in one task at a time, twice
+BLOCK = 2048  # classes of one bucket that meet in one task at a time, twice
+BLOCK_SHINGLES = 4_000_000  # and how many shingles they may have
 MAX_BROADCAST_IDS = 1_000_000
 
 # Two unlike sets agree in a register if leading zeros (1 in 3) and mantissas agree.
@@ -128,16 +131,22 @@ def _similar_sizes(a: Column, b: Column) -> Column:
     return 100 * F.least(a, b) >= SIMILAR_PERCENT * F.greatest(a, b)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose full shingle sets are similar enough."""
+def _full_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """(id, shingles) of the documents with these distinct ids."""
     def sets(batches):
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"],
                                 "shingles": [s.view(np.int64) for s in shingle_sets(batch["text"])]})
 
-    ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
     texts = docs.join(bounded_broadcast(ids, MAX_BROADCAST_IDS), "id", "left_semi")
-    full = saved(texts.mapInPandas(sets, "id long, shingles array<long>"), "shingle-sets")
+    return saved(texts.mapInPandas(sets, "id long, shingles array<long>"),
+                 "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose full shingle sets are similar enough."""
+    ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
+    full = _full_sets(ids, docs)
     both = pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a") \
         .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
     shared = both.select("a", "b", (F.size("sa") + F.size("sb")).alias("n"),
@@ -166,31 +175,96 @@ def _pivot_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
         .where(estimate(F.col("bands_a"), F.col("bands_b")) >= LEAST_ESTIMATE).select("a", "b")
 
 
-def _pairs_across_groups(mixed: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of one bucket that belong to different groups and look similar.
-
-    Buckets are cut into blocks by a hash, and every two blocks meet in a task
-    of their own.
-    """
-    sizes = mixed.groupBy("band", "key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+def _blocks(members: DataFrame) -> DataFrame:
+    """Members of each bucket dealt by a hash into blocks (x, y), in which every two of them meet."""
+    sizes = members.groupBy("band", "key").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int")
-    rows = mixed.join(sizes, ["band", "key"]).withColumn("own", own) \
+    return members.join(sizes, ["band", "key"]).withColumn("own", own) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .select("band", "key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
-                "own", "a", "group") \
-        .join(classes.select(F.col("rep").alias("a"), "n_shingles", "bands"), "a")
-    block = rows.groupBy("band", "key", "x", "y").agg(
-        F.collect_list(F.struct("a", "group", "own", "n_shingles", "bands")).alias("rows"))
-
-    def partners(row: Column) -> Column:
-        return F.transform(F.filter("rows", lambda other: (
-            (other["a"] < row["a"]) & (other["group"] != row["group"])
-            & ((F.col("x") == F.col("y")) | (other["own"] != row["own"]))
-            & _similar_sizes(other["n_shingles"], row["n_shingles"])
-            & (estimate(other["bands"], row["bands"]) >= LEAST_ESTIMATE))),
-            lambda other: F.struct(row["a"].alias("a"), other["a"].alias("b")))
-
-    return block.select(F.explode(F.flatten(F.transform("rows", partners))).alias("pair")).select("pair.*").distinct()
+        .withColumn("x", F.least("own", "other")).withColumn("y", F.greatest("own", "other")) \
+        .drop("blocks", "own", "other")
+
+
+def resembling(band: int, groups: np.ndarray, sizes: np.ndarray, bands: np.ndarray) -> np.ndarray:
+    """Which rows of a block look like one of another group that they meet in this band first."""
+    registers, found = bands.view(np.uint16), np.zeros(len(groups), dtype=bool)
+    least = REGISTERS * (LEAST_ESTIMATE * (1 - CHANCE) + CHANCE)
+    step = max(1, 4_000_000 // registers.size)
+    for start in range(0, len(groups), step):
+        rows = slice(start, start + step)
+        alike = groups[rows, None] != groups
+        alike &= 100 * np.minimum(sizes[rows, None], sizes) >= SIMILAR_PERCENT * np.maximum(sizes[rows, None], sizes)
+        alike &= (registers[rows, None] == registers).sum(axis=2) >= least
+        alike &= ~(bands[rows, None, :band] == bands[:, :band]).any(axis=2)
+        found[rows] = alike.any(axis=1)
+    return found
+
+
+def _resembling_batches(batches):
+    for batch in batches:
+        lists = batch.column("rows")
+        rows, edges = lists.flatten(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        ids, groups, sizes = (rows.field(name).to_numpy() for name in ("a", "group", "n_shingles"))
+        bands = rows.field("bands").flatten().to_numpy().reshape(len(rows), -1)
+        owner = np.repeat(np.arange(len(lists)), np.diff(edges))
+        kept = np.concatenate([np.zeros(0, dtype=bool), *(
+            resembling(band, groups[i:j], sizes[i:j], bands[i:j])
+            for band, i, j in zip(batch.column("band").to_pylist(), edges[:-1], edges[1:], strict=True))])
+        yield pa.RecordBatch.from_pydict({
+            "band": batch.column("band").to_numpy()[owner[kept]], "key": batch.column("key").to_numpy()[owner[kept]],
+            "a": ids[kept], "n_shingles": sizes[kept]})
+
+
+def similar_sets(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """Which of the sets are similar enough, as a square of booleans."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    shared = times[column] > 1
+    column, owner = (np.cumsum(times > 1) - 1)[column[shared]], owner[shared]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for start in range(0, int((times > 1).sum()), columns):
+        i, j = np.searchsorted(column, [start, start + columns])
+        holds = np.zeros((len(sets), columns), dtype=np.float32)
+        holds[owner[i:j], column[i:j] - start] = 1
+        common += holds @ holds.T
+    return 100 * common >= SIMILAR_PERCENT * (sizes[:, None] + sizes - common)
+
+
+def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect whatever the square of booleans connects, fewer than it has rows."""
+    links, new = [], np.ones(len(linked), dtype=bool)
+    for first in range(len(linked)):
+        waiting = [first] if new[first] else []
+        new[first] = False
+        while waiting:
+            at = waiting.pop()
+            reached = np.flatnonzero(linked[at] & new)
+            new[reached] = False
+            links += [(at, int(i)) for i in reached]
+            waiting += reached.tolist()
+    return links
+
+
+def _block_links(block: pd.DataFrame) -> pd.DataFrame:
+    ids = block["a"].to_numpy()
+    links = np.array(spanning_links(similar_sets(list(block["shingles"]))), dtype=np.int64).reshape(-1, 2)
+    return pd.DataFrame({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+
+
+def _links_across_groups(mixed: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Confirmed links (a, b) that join different groups wherever members of one bucket are similar."""
+    known = classes.select(F.col("rep").alias("a"), "n_shingles", "bands")
+    blocks = _blocks(mixed.select("band", "key", "a", "group").join(known, "a")).groupBy("band", "key", "x", "y").agg(
+        F.collect_list(F.struct("a", "group", "n_shingles", "bands")).alias("rows"))
+    alike = saved(blocks.mapInArrow(_resembling_batches, "band int, key long, a long, n_shingles long").distinct(),
+                  "resembling")
+    full = _full_sets(saved(alike.select(F.col("a").alias("id")).distinct(), "compared-ids"), docs)
+    return _blocks(alike).join(full.withColumnRenamed("id", "a"), "a").groupBy("band", "key", "x", "y") \
+        .applyInPandas(_block_links, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -212,9 +286,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     links = saved(_confirmed(saved(_pivot_pairs(members, classes), "pairs"), docs), "links")
     groups = components(links)
-    rest = saved(_pairs_across_groups(_mixed_buckets(members, groups), classes), "pairs")
+    rest = saved(_links_across_groups(_mixed_buckets(members, groups), classes, docs), "links")
     if not rest.isEmpty():
-        groups = components(links.unionByName(_confirmed(rest, docs)))
+        groups = components(links.unionByName(rest))
 
     placed = classes.join(groups.withColumnRenamed("node", "rep"), "rep", "left") \
         .select("digest", F.coalesce("component", "rep").alias("component_id"))

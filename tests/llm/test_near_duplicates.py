@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+import pytest
+
 from langpulse.llm import near_duplicates
 from langpulse.llm.components import components
 
@@ -25,7 +28,9 @@ def smallest_reachable(docs):
     return group, {i: len(s) for i, s in sets.items()}
 
 
-def test_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 3])
+def test_groups_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rng = random.Random(3)
     words = [f"w{i}" for i in range(400)]
     docs = []
@@ -44,6 +49,22 @@ def test_groups_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_links_of_a_block_keep_its_groups_together():
+    rng = random.Random(5)
+    sets = [np.unique([rng.randrange(12) for _ in range(rng.choice([1, 8, 30]))]) for _ in range(40)]
+    similar = near_duplicates.similar_sets(sets, columns=5)
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            common = len(set(a) & set(b))
+            assert similar[i, j] == (100 * common >= 75 * (len(a) + len(b) - common))
+    group = list(range(len(sets)))
+    links = near_duplicates.spanning_links(similar)
+    for a, b in links:
+        assert similar[a, b] and group[a] != group[b]
+        group = [group[a] if g == group[b] else g for g in group]
+    assert all(group[i] == group[j] for i, j in zip(*np.nonzero(similar), strict=True))
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = near_duplicates.near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
