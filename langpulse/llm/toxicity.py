@@ -129,7 +129,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int = TRAINING_TEX
     share = min(1.0, size / max(known.count(), 1))
     chosen = known.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL") \
-        .join(bounded_broadcast(chosen), "id").select("id", "label", "text").toPandas().sort_values("id", kind="stable")
+        .join(bounded_broadcast(chosen), "id").select("id", "label", "text").toArrow().to_pandas().sort_values("id", kind="stable")
     return list(rows["text"]), rows["label"].to_numpy()
 
 
