@@ -78,6 +78,16 @@ def commit_mentions(commit_log: DataFrame, repo_languages: DataFrame | None,
     return rows.join(pairs, "repo").select("commit", "repo", "event_date", "timezone", "language")
 
 
+def us_repo_day_counts(commit_log: DataFrame, offsets: Mapping[int, str] = rules.US_OFFSET_ZONES) -> DataFrame:
+    """US commits of the period per repository, day and zone."""
+    rows = us_commit_rows(commit_log, offsets).select(
+        F.explode("repo_name").alias("repo"),
+        dates.event_date(F.col("author.date")).alias("event_date"),
+        places.offset_zone(F.col("author.tz_offset"), offsets).alias("timezone"),
+    )
+    return rows.groupBy("repo", "event_date", "timezone").agg(F.count("*").alias("commits"))
+
+
 def commit_mention_counts(commit_log: DataFrame, repo_languages: DataFrame,
                           offsets: Mapping[int, str] = rules.US_OFFSET_ZONES,
                           vocabulary: Sequence[str] = rules.TRACKED_LANGUAGES) -> DataFrame:
@@ -86,12 +96,7 @@ def commit_mention_counts(commit_log: DataFrame, repo_languages: DataFrame,
     Commits are first counted per (repository, day, zone); only those counts
     meet the repository classification.
     """
-    rows = us_commit_rows(commit_log, offsets).select(
-        F.explode("repo_name").alias("repo"),
-        dates.event_date(F.col("author.date")).alias("event_date"),
-        places.offset_zone(F.col("author.tz_offset"), offsets).alias("timezone"),
-    )
-    per_repo_day = rows.groupBy("repo", "event_date", "timezone").agg(F.count("*").alias("commits"))
+    per_repo_day = us_repo_day_counts(commit_log, offsets)
     tracked = extracts.tracked_repo_languages(repo_languages, vocabulary)
     return (
         per_repo_day.join(tracked, "repo")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from langpulse import rules
 from langpulse.functions import dates, matching, places
-from langpulse.operators import analysis, extracts, mentions, reports, reshape, wide
+from langpulse.operators import analysis, extracts, mentions, reports, reshape, technologies, wide
 from langpulse.operators.joins import bounded_broadcast
 from langpulse.sources.tables import Tables
 
@@ -372,3 +372,26 @@ def normalize_reports(spark, folder):
 def dashboard_data(spark, folder):
     """The fifteen chart data sets as JSON records, three sources by five dimensions."""
     return wide.chart_records(normalize_reports(spark, folder))
+
+
+# ------------------------------------------- around the tracked languages
+
+
+def pay_by_language(spark, folder):
+    t = Tables(spark, folder)
+    return technologies.pay_by_language(t.job_adverts, t.state_zones)
+
+
+def technologies_beside_languages(spark, folder):
+    t = Tables(spark, folder)
+    return technologies.technologies_beside_languages(t.questions, t.job_adverts)
+
+
+def commit_mentions_by_repository_language_bytes(spark, folder):
+    t = Tables(spark, folder)
+    return technologies.commit_mentions_by_bytes(t.commit_log, t.repo_languages)
+
+
+def question_tag_hits_clean_by_day(spark, folder):
+    t = Tables(spark, folder)
+    return technologies.question_tag_hits_clean_by_day(t.questions, t.qa_users)
