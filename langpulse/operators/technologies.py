@@ -115,3 +115,41 @@ def question_tag_hits_clean_by_day(questions: DataFrame, qa_users: DataFrame) ->
         *[F.sum(name).alias(name) for name in flags])
     return mentions.unpivot_counts(per_day, ["event_date"],
                                    {lang: rules.column_name(lang) for lang in rules.TRACKED_LANGUAGES})
+
+
+def technology_growth(commit_log: DataFrame, repo_languages: DataFrame, questions: DataFrame,
+                      job_adverts: DataFrame, year: int = 2016) -> DataFrame:
+    """Each term's share of a source's events in the first and second half of a year.
+
+    A commit's terms are the languages of its repository, a question's its tags
+    and an advert's its skills.  Events without terms don't count.  Commits are
+    counted per repository and half before they meet the terms.
+    """
+    start, end = f"{year}-01-01", f"{year}-12-31"
+    half = lambda day: F.when(F.month(day) <= 6, 1).otherwise(2).alias("half")
+    name = matching.strip_ws(F.lower("language"))
+    listed = extracts.repo_language_extract(repo_languages).select("repo", name.alias("name")).where("name != ''") \
+        .groupBy("repo").agg(F.collect_set("name").alias("terms"))
+    commits = extracts.commit_extract(commit_log, start, end) \
+        .groupBy(F.col("repo_name_group").alias("repo"), half(F.col("author_date"))).agg(F.count("*").alias("n")) \
+        .join(listed, "repo").select(F.lit("commits").alias("source"), "half", "terms", "n")
+    one = F.lit(1).cast("long").alias("n")
+    asked = extracts.question_rows(questions, start, end).select(
+        F.lit("questions").alias("source"), half(F.col("creation_date")),
+        distinct_terms(F.col("tags"), "|").alias("terms"), one)
+    day = dates.parse_us_date(F.col("date_added"))
+    hired = job_adverts.where(F.year(day) == year).select(
+        F.lit("jobs").alias("source"), half(day), distinct_terms(F.col("sector"), ",").alias("terms"), one)
+
+    # A NULL term counts the events.
+    counts = commits.unionByName(asked).unionByName(hired).where(F.size("terms") > 0).select(
+        "source", "half", "n", F.explode(F.concat("terms", F.array(F.lit(None).cast("string")))).alias("term")) \
+        .groupBy("source", "term").agg(*[F.sum(F.when(F.col("half") == i, F.col("n")).otherwise(0)).alias(name)
+                                         for i, name in ((1, "first_n"), (2, "second_n"))])
+    events = counts.where("term IS NULL").select("source", F.col("first_n").alias("first_all"),
+                                                 F.col("second_n").alias("second_all"))
+    share = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(0.0)
+    return counts.where("term IS NOT NULL").join(events, "source").select(
+        "source", "term", "first_n", "second_n", share("first_n", "first_all").alias("first_share"),
+        share("second_n", "second_all").alias("second_share")).withColumn(
+        "growth", F.when(F.col("first_share") > 0, F.col("second_share") / F.col("first_share")))

@@ -395,3 +395,8 @@ def commit_mentions_by_repository_language_bytes(spark, folder):
 def question_tag_hits_clean_by_day(spark, folder):
     t = Tables(spark, folder)
     return technologies.question_tag_hits_clean_by_day(t.questions, t.qa_users)
+
+
+def technology_growth(spark, folder):
+    t = Tables(spark, folder)
+    return technologies.technology_growth(t.commit_log, t.repo_languages, t.questions, t.job_adverts)
