@@ -7,8 +7,8 @@ keyword occurs, and the interval it matches is masked, so that no later rule
 reports a part of it ("gpl-3.0" suppresses "gpl" inside the same notice, but
 not elsewhere in the text).
 
-Only texts that hold a word of license notices are reduced at all; the rest
-cost one scan.  NULL and empty texts have no words and no labels.  Repeated
+Only texts that hold a phrase or the keyword of a rule are reduced at all; the
+rest cost one scan.  NULL and empty texts have no words and no labels.  Repeated
 rows are scanned each for themselves, and columns other than the two named
 are ignored.
 """
@@ -34,11 +34,6 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# What every notice below holds at least one of.
-NOTICE = (r"(?i)licen[sc]e|copyright|copyleft|spdx|public.domain|warrant|redistribution|permission"
-          r"|gpl|cc0|unlicense|wtfpl|all.rights.reserved|creative.commons"
-          r"|cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by")
-
 # Label stem, names as word patterns, versions. "version" may stand as "version 2 0", "v2" or "2".
 VERSIONED = [
     ("gpl", ["gnu general public licen[sc]e", "gnu gpl", "gpl"], ["1.0", "2.0", "3.0"]),
@@ -68,6 +63,10 @@ VERSIONED = [
     ("cecill", ["cecill(?: free software licen[sc]e)?(?: agreement)?"], ["1.0", "1.1", "2.0", "2.1"]),
 ]
 
+# Short names that also mean other things, so they only count without a version where a text is put under them.
+AMBIGUOUS = {"apache", "mpl", "epl", "ofl", "zpl"}
+PUT_UNDER = "(?:licen[sc]ed|released|available|distributed|published) under (?:the )?"
+
 # Creative Commons clauses: label, short words, long words.
 CC_CLAUSES = [
     ("cc-by-nc-nd", "by nc nd", "attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?"),
@@ -163,10 +162,20 @@ def rules() -> tuple[tuple[str, str, str], ...]:
     out += [(label, f"cc {short}", f"cc {short}") for label, short, _ in CC_CLAUSES]
     out += [(label, "creative commons", f"creative commons {long}") for label, _, long in CC_CLAUSES]
     out += [(label, _keyword(name), name) for label, names, _ in VERSIONED for name in names if " " in name]
+    out += [(label, name, f"{PUT_UNDER if name in AMBIGUOUS else ''}{name}")
+            for label, names, _ in VERSIONED for name in names if " " not in name]
     out += [rule for rule in NAMED if len(rule[2].split(" ")) < 8]
     return tuple(out)
 
 
+@cache
+def notice_pattern() -> str:
+    """Matches every text in which a phrase or a rule's keyword stands, whatever separates the words."""
+    keywords = {keyword.strip() for _, keyword, _ in rules()} | set(PHRASES)
+    shortest = sorted(k for k in keywords if not any(f" {other}" in f" {k}" for other in keywords - {k}))
+    return f"(?i)(?<!{WORD[:-1]})(?:{'|'.join(k.replace(' ', SEPARATORS) for k in shortest)})"
+
+
 def _occurrences(words: Column, phrase: str, n_words: Column) -> Column:
     """How often ``phrase`` stands in the spaced words, and at which words it first and last starts."""
     parts = F.split(words, f" {phrase}(?= )", -1)
@@ -210,7 +219,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     spaced = F.concat(F.lit(" "), F.trim(F.regexp_replace(
         F.translate(text, UPPER, LOWER), SEPARATORS, " ")), F.lit(" "))
     rows = docs.select(F.col(id_col).alias("id"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
-                       F.when(text.rlike(NOTICE), spaced).alias("words"))
+                       F.when(text.rlike(notice_pattern()), spaced).alias("words"))
     rows = rows.select("id", "n_words", *(
         F.when(F.col("words").isNotNull(), _occurrences(F.col("words"), phrase, F.col("n_words"))).alias(label)
         for phrase, label in PHRASES.items()),

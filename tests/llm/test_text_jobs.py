@@ -54,7 +54,10 @@ def test_fingerprints_follow_edits_and_order(spark):
     ("GNU General Public License, version 3; MIT-License", "gpl,mit", "gpl,gpl-3.0,mit"),
     ("CC BY-NC-SA 4.0", "cc-by", "cc-by,cc-by-nc-sa-4.0"),
     ("GNU Lesser General Public License v2.1", "", "lgpl-2.1"),
-    ("mit der Lizenz", "", ""), ("", "", ""), (None, "", ""),
+    ("Released under Apache-2.0", "", "apache-2.0"), ("BSD-3-Clause", "", "bsd-3-clause"), ("MPL-2.0", "", "mpl-2.0"),
+    ("released under MIT", "", "mit"), ("in the public\n  domain", "", "public-domain"),
+    ("distributed under the GPL", "", "gpl"), ("LGPL", "", "lgpl"), ("published under the MPL", "", "mpl"),
+    ("an Apache helicopter", "", ""), ("mit der Lizenz", "", ""), ("", "", ""), (None, "", ""),
 ])
 def test_license_labels(spark, text, base, labels):
     row = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
@@ -77,6 +80,15 @@ def test_every_license_keyword_is_part_of_its_words():
         re.compile(words)
 
 
+def test_the_notice_pattern_passes_every_license_rule():
+    import re
+
+    pattern = re.compile(licenses.notice_pattern())
+    for label, keyword, _ in licenses.rules():
+        assert pattern.search(keyword.strip().upper().replace(" ", "\n * ")), (label, keyword)
+    assert all(pattern.search(phrase) for phrase in licenses.PHRASES)
+
+
 def test_toxicity_generalises_to_new_spellings():
     # Made-up harmless words stand for toxic ones.
     rng = np.random.default_rng(0)
