@@ -50,8 +50,14 @@ _DIGIT_WORD = re.compile(rf"(?i){_DIGIT}")
 _FOREIGN = re.compile(r"[ ­Ͱ-ϿЀ-ԯ؀-෿ -‏‐-―․ "
                       r"⁠-⁤−　。﹒﻿！-｡]")
 _BRACKETED = re.compile(r"(?i) *[\[({<] *(?:(at|@)|dot|\.|punkt|punto|point) *[\])}>] *")
-_SPOKEN = re.compile(r"(?i)[A-Za-z0-9._%+-]( +at +)[A-Za-z0-9-]+(?: +dot +[A-Za-z0-9-]+)+")
+_HIDDEN_DOT = r"(?: +dot +| *[\[({<] *(?:dot|\.|punkt|punto|point) *[\])}>] *)"
+_AT = r"(?:@| *[\[({<] *(?:at|@) *[\])}>] *)"
+# A spoken "at" needs a disguised dot after it: "look at example.com" holds no address.
+_SPOKEN = re.compile(rf"(?i)[A-Za-z0-9._%+-](?:{_AT}|( +at +)(?=[A-Za-z0-9.-]+{_HIDDEN_DOT}[A-Za-z0-9]))"
+                     rf"[A-Za-z0-9-]+(?:(?:\.|{_HIDDEN_DOT})[A-Za-z0-9-]+)+")
+_SPOKEN_IP = re.compile(rf"(?i)(?<![0-9])[0-9]+(?:(?:\.|{_HIDDEN_DOT})[0-9]+){{3}}")
 _SPOKEN_DOT = re.compile(r"(?i) +dot +")
+_DOT_WORD = re.compile(r"[ \[({<](?:dot|DOT|Dot)[ \])}>]")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -125,10 +131,13 @@ def _rewrites(text: str) -> list[tuple[int, int, str]]:
         out += [(w.start(), w.end(), str(DIGIT_WORDS.index(w[0].lower())))
                 for w in _DIGIT_WORD.finditer(text, m.start(), m.end())]
     out += [(m.start(), m.end(), "@" if m[1] else ".") for m in _BRACKETED.finditer(text)]
-    if " dot " in text or " DOT " in text or " Dot " in text:
+    if _DOT_WORD.search(text):
         for m in _SPOKEN.finditer(text):
-            out.append((m.start(1), m.end(1), "@"))
-            out += [(d.start(), d.end(), ".") for d in _SPOKEN_DOT.finditer(text, m.end(1), m.end())]
+            if m[1]:
+                out.append((m.start(1), m.end(1), "@"))
+            out += [(d.start(), d.end(), ".") for d in _SPOKEN_DOT.finditer(text, m.start(), m.end())]
+        for m in _SPOKEN_IP.finditer(text):
+            out += [(d.start(), d.end(), ".") for d in _SPOKEN_DOT.finditer(text, m.start(), m.end())]
     out.sort()
     kept, free = [], 0
     for piece in out:

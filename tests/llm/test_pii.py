@@ -33,6 +33,12 @@ def test_plain_spans_follow_the_rules(text):
 @pytest.mark.parametrize("text,found,kind", [
     ("write to jo [at] mail [dot] example [dot] org now", "jo [at] mail [dot] example [dot] org", "email"),
     ("ask ann at example dot com today", "ann at example dot com", "email"),
+    ("ask jane (at) example dot com today", "jane (at) example dot com", "email"),
+    ("ask jane@example dot com today", "jane@example dot com", "email"),
+    ("ask jane@mail.example dot com today", "jane@mail.example dot com", "email"),
+    ("ask jane at mail.example [dot] com today", "jane at mail.example [dot] com", "email"),
+    ("host 10 dot 0 dot 0 dot 1 up", "10 dot 0 dot 0 dot 1", "ip"),
+    ("host 10.0 dot 0 [dot] 1 up", "10.0 dot 0 [dot] 1", "ip"),
     ("mail аnn@example.com", "аnn@example.com", "email"),
     ("card ４１１１ 1111 1111 1111.", "４１１１ 1111 1111 1111", "card"),
     ("card four one one one 1111 1111 1111", "four one one one 1111 1111 1111", "card"),
@@ -44,7 +50,8 @@ def test_disguises_map_back_to_the_source(text, found, kind):
     assert (found, kind) in [(text[a:b], pii.KINDS[k]) for a, b, k in spans]
 
 
-@pytest.mark.parametrize("text", ["meet me at noon", "one two three go", "été à 10 h", "", "a dot b"])
+@pytest.mark.parametrize("text", ["meet me at noon", "one two three go", "été à 10 h", "", "a dot b", "look at example.com",
+                                  "1 dot 2 dot 3", "300 dot 1 dot 1 dot 1"])
 def test_clean_texts_stay_clean(text):
     assert pii.find_spans(text) == ([], [])
 
