@@ -127,6 +127,31 @@ def test_spelling_model_sums_to_one_over_next_bytes():
     assert first.sum() < 1 and model.log_probability([b"them"])[0] > model.log_probability([b"zqxj"])[0]
 
 
+def test_known_words_score_alike_in_and_outside_the_lexicon(spark, monkeypatch):
+    texts = ["the cat sat on the mat", "the dog sat", "a cat and a dog", "the new cart sat"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = lambda: {r.doc_id: r.score for r in context_mixing.score_texts(docs, F.col("doc_id") < 3).collect()}
+    whole = score()
+    monkeypatch.setattr(context_mixing, "LEXICON_WORDS", 1)
+    assert score() == pytest.approx(whole)
+
+
+def test_spelling_learns_from_every_word(spark):
+    words = [f"{i * 7919 % 1_000_003:x}" for i in range(30_000)]
+    texts = spark.createDataFrame([(" ".join(words), True), ("unmet", False)], "text string, learned boolean")
+    vocabulary = context_mixing.count_words(texts).where(F.col("hash") != context_mixing.END)
+    parts = vocabulary.withColumn("part", F.pmod("hash", F.lit(4))).cache()
+    contexts = context_mixing._part_contexts(parts)
+    steps, n = context_mixing.context_counts([w.encode() for w in words])
+    total = dict(zip(steps.tolist(), n.tolist(), strict=True))
+    others, words_of = contexts.toPandas(), parts.toPandas()
+    for part in range(4):
+        model = context_mixing._part_model(words_of[words_of.part == part], others[others.part == part])
+        assert np.diff(model.sums).tolist() == [total[step] for step in model.steps.tolist()]
+    _, outcomes = context_mixing.merged_mixer(parts, contexts)
+    assert outcomes.sum() == 8 * sum(len(w) + 1 for w in words)
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = [(i, [float(x) for x in rng.integers(-3, 4, 6) / 4]) for i in range(400)]
