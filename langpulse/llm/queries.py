@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from langpulse.llm import (
     bpe,
     context_mixing,
+    importance_sampling,
     licenses,
     mixing,
     near_duplicates,
     pii,
+    secret_scan,
     toxicity,
     vector_search,
 )
@@ -76,3 +78,13 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents a training mixture uses, how often and in which order, so that small sources count more."""
     return mixing.mix_sources(read(spark, folder, "documents"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents that is drawn because it looks like the benchmark, and every document's score."""
+    return importance_sampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of passwords, keys and tokens in every document."""
+    return secret_scan.find_secrets(read(spark, folder, "documents"))
