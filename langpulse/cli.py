@@ -1,15 +1,19 @@
 """Command line: publish the report files, or run one named query.
 
-    python -m langpulse publish --input TABLES --output OUT [--sources commits,questions,jobs]
+    python -m langpulse publish --input TABLES --output OUT [--sources commits,questions,jobs] [--scope FILE]
     python -m langpulse query NAME --input TABLES --output OUT [--format parquet|csv]
     python -m langpulse lines-to-wide --input DAY_LINES --output OUT
     python -m langpulse report-to-json --input REPORT_CSV --output OUT
+    python -m langpulse import-reports --input REPORTS --output OUT [--suffix _wide]
     python -m langpulse stream SOURCE --landing DIR --tables TABLES --report OUT --checkpoint DIR
 
 ``lines-to-wide`` reads a folder of ``(('MM/dd/yyyy', 'language'), n)`` count
 lines and writes the wide day report as one CSV file in date order.
 ``report-to-json`` reads a wide report CSV and writes it as one JSON array of
 records, in file order, with the languages under their own names.
+``import-reports`` reads wide reports back from ``REPORTS/<source>/<dimension>``,
+in any of their layouts, into one long table ``OUT/reports``; lines that can't be
+read go to ``OUT/unreadable`` with their file.
 ``stream`` processes the raw table files that have arrived in ``--landing``
 since the last run (or, with ``--continuous``, keeps running) and upserts the
 per-day counts into ``--report``; rerun it with the same ``--checkpoint`` to
@@ -21,6 +25,7 @@ and derives every report from that compact table:
 
 * ``OUT/<source>/<dimension>_lines``: ``((bucket, 'language'), n)`` text part files;
 * ``OUT/<source>/<dimension>_wide``: the wide report as one CSV file in report order;
+* ``OUT/questions/clean_day_wide``: the question day report with whole tags instead of parts of tags;
 * ``OUT/jobs/{pie,month,timezone}_json``: job reports as JSON record arrays;
 * ``OUT/extracts/*``: the commit, repository, question and member extracts as CSV.
 """
@@ -34,10 +39,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from langpulse import rules
-from langpulse.operators import conversions, extracts, mentions, reports, wide
+from langpulse.operators import conversions, extracts, mentions, reports, technologies, wide
 from langpulse.plans import queries
+from langpulse.scope import STUDY, Scope, read_scope
 from langpulse.session import build_session
-from langpulse.sources import readers, sinks
+from langpulse.sources import readers, report_files, sinks
 from langpulse.sources.tables import Tables
 from langpulse.streaming import day_counts
 
@@ -78,21 +84,22 @@ def _save(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def publish(spark: SparkSession, tables: str, out: str, sources=rules.SOURCES) -> None:
-    """Write the reports and extracts of the given sources; only their tables are read."""
+def publish(spark: SparkSession, tables: str, out: str, sources=rules.SOURCES, scope: Scope = STUDY) -> None:
+    """Write the reports and extracts of the given sources; only their tables are read.
+
+    Wide reports have a column for each language of the scope.
+    """
     if unknown := set(sources) - set(rules.SOURCES):
         raise ValueError(f"unknown sources: {', '.join(sorted(unknown))}")
     t = Tables(spark, tables)
     for source in sources:
         base = f"{out}/{source}"
         buckets = None
-        if source == "commits":
-            found = mentions.commit_mention_counts(t.commit_log, t.repo_languages)
-        elif source == "questions":
-            found = mentions.question_mention_counts(t.questions, t.qa_users)
+        if source == "jobs":
+            buckets = _save(mentions.scoped_advert_buckets(t, scope), f"{base}/advert_bucket_counts")
+            found = mentions.bucket_mention_counts(buckets, scope.languages)
         else:
-            buckets = _save(mentions.job_bucket_counts(t.job_adverts, t.state_zones), f"{base}/advert_bucket_counts")
-            found = mentions.bucket_mention_counts(buckets)
+            found = mentions.scoped_counts(t, source, scope)
         counts = _save(found, f"{base}/mention_counts")
         wide_input = counts if buckets is None else buckets
         for dimension in reports.DIMENSIONS:
@@ -101,11 +108,15 @@ def publish(spark: SparkSession, tables: str, out: str, sources=rules.SOURCES) -
                 build, bucket, quoted, text = spec
                 sinks.write_tuple_text(build(counts), f"{base}/{dimension}_lines", bucket, quoted,
                                        text() if text else None)
-            report = WIDE_BUILDERS[source](wide_input, dimension)
+            report = WIDE_BUILDERS[source](wide_input, dimension, scope)
             sinks.write_report_csv(report, f"{base}/{dimension}_wide", wide_order(source, dimension))
+        if source == "questions":
+            clean = technologies.question_tag_hits_clean_by_day(t.questions, t.qa_users, scope)
+            report = reports.pivot_report(clean.withColumnRenamed("event_date", "date"), "date", scope.languages)
+            sinks.write_report_csv(report, f"{base}/clean_day_wide", ("date",))
         if source == "jobs":
             for name, dimension in JOB_JSON.items():
-                report = wide.job_wide(wide_input, dimension)
+                report = wide.job_wide(wide_input, dimension, scope)
                 order = wide_order(source, dimension) or (F.lit(0),)
                 # A report has one row per axis point, so numbering it in one task is bounded.
                 position = F.row_number().over(Window.orderBy(*order)) - 1
@@ -114,11 +125,11 @@ def publish(spark: SparkSession, tables: str, out: str, sources=rules.SOURCES) -
                 sinks.write_json_records(records, f"{base}/{name}_json")
     ex = f"{out}/extracts"
     if "commits" in sources:
-        sinks.write_csv(extracts.commit_extract(t.commit_log), f"{ex}/commit_extract")
+        sinks.write_csv(extracts.commit_extract(t.commit_log, scope.start, scope.end), f"{ex}/commit_extract")
         sinks.write_csv(extracts.repo_language_extract(t.repo_languages), f"{ex}/repo_languages")
         sinks.write_csv(extracts.combine_repo_languages(t.repo_languages), f"{ex}/repos")
     if "questions" in sources:
-        sinks.write_csv(extracts.question_extract(t.questions), f"{ex}/questions")
+        sinks.write_csv(extracts.question_extract(t.questions, scope.start, scope.end), f"{ex}/questions")
         sinks.write_csv(extracts.user_extract(t.qa_users), f"{ex}/users")
 
 
@@ -147,6 +158,7 @@ def main(argv=None) -> int:
     p.add_argument("--input", required=True, help="folder of raw tables (<name>.parquet)")
     p.add_argument("--output", required=True)
     p.add_argument("--sources", default=",".join(rules.SOURCES))
+    p.add_argument("--scope", help="JSON file with another period, languages and places")
     p.add_argument("--master", default=None)
     r = sub.add_parser("query", help="run one named query and write its result")
     r.add_argument("name")
@@ -161,6 +173,11 @@ def main(argv=None) -> int:
         c.add_argument("--input", required=True)
         c.add_argument("--output", required=True)
         c.add_argument("--master", default=None)
+    i = sub.add_parser("import-reports", help="published wide reports to one long table")
+    i.add_argument("--input", required=True, help="folder of <source>/<dimension> report files")
+    i.add_argument("--suffix", default="", help="what follows the dimension in their names; publish writes _wide")
+    i.add_argument("--output", required=True)
+    i.add_argument("--master", default=None)
     st = sub.add_parser("stream", help="keep a source's per-day counts current from arriving files")
     st.add_argument("source", choices=rules.SOURCES)
     st.add_argument("--landing", required=True, help="folder the raw table's Parquet files arrive in")
@@ -173,11 +190,15 @@ def main(argv=None) -> int:
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     if args.command == "publish":
-        publish(spark, args.input, args.output, [s for s in args.sources.split(",") if s])
+        publish(spark, args.input, args.output, [s for s in args.sources.split(",") if s],
+                read_scope(args.scope) if args.scope else STUDY)
     elif args.command == "lines-to-wide":
         lines_to_wide(spark, args.input, args.output)
     elif args.command == "report-to-json":
         report_to_json(spark, args.input, args.output)
+    elif args.command == "import-reports":
+        report_files.import_reports(spark, report_files.report_paths(args.input, args.suffix),
+                                    f"{args.output}/unreadable").write.parquet(f"{args.output}/reports")
     elif args.command == "stream-report":
         sinks.write_csv(day_counts.read_day_counts(spark, args.input), args.output)
     elif args.command == "stream":

@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from langpulse import rules
+from langpulse.functions.matching import strip_ws
 
 
 def contains_any(text: Column, needles: Sequence[str]) -> Column:
@@ -58,3 +59,16 @@ def location_zone(
 def last_word(location: Column) -> Column:
     """Text after the last space, or the whole text when there is none; kept as is."""
     return F.substring_index(location, " ", -1)
+
+
+def us_state(location: Column, states: Mapping[str, str] = rules.STATE_NAMES) -> Column:
+    """Postal code of the state that a location ends in, else NULL.
+
+    ``Austin, TX``, ``Austin, Texas 78701``, ``TX, USA`` and ``texas`` give TX.
+    The last part must be a state's whole name or code in any case, so
+    ``Pune, INDIA`` and ``Remote`` give none.
+    """
+    place = F.regexp_replace(strip_ws(location), r", USA$", "")
+    place = strip_ws(F.substring_index(F.regexp_replace(place, " [0-9]{5}$", ""), ",", -1))
+    codes = {text.upper(): code for code, name in states.items() for text in (code, name)}
+    return F.try_element_at(F.create_map(*(F.lit(x) for pair in codes.items() for x in pair)), F.upper(place))

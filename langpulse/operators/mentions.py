@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from langpulse import rules
 from langpulse.functions import dates, matching, places
 from langpulse.operators import extracts
+from langpulse.scope import STUDY, Scope
+from langpulse.sources.tables import Tables
 
 MENTION_COUNT_COLUMNS = ("event_date", "timezone", "language", "n")
 
@@ -78,9 +80,10 @@ def commit_mentions(commit_log: DataFrame, repo_languages: DataFrame | None,
     return rows.join(pairs, "repo").select("commit", "repo", "event_date", "timezone", "language")
 
 
-def us_repo_day_counts(commit_log: DataFrame, offsets: Mapping[int, str] = rules.US_OFFSET_ZONES) -> DataFrame:
+def us_repo_day_counts(commit_log: DataFrame, offsets: Mapping[int, str] = rules.US_OFFSET_ZONES,
+                       start: str = rules.PERIOD_START, end: str = rules.PERIOD_END) -> DataFrame:
     """US commits of the period per repository, day and zone."""
-    rows = us_commit_rows(commit_log, offsets).select(
+    rows = us_commit_rows(commit_log, offsets, start, end).select(
         F.explode("repo_name").alias("repo"),
         dates.event_date(F.col("author.date")).alias("event_date"),
         places.offset_zone(F.col("author.tz_offset"), offsets).alias("timezone"),
@@ -90,13 +93,14 @@ def us_repo_day_counts(commit_log: DataFrame, offsets: Mapping[int, str] = rules
 
 def commit_mention_counts(commit_log: DataFrame, repo_languages: DataFrame,
                           offsets: Mapping[int, str] = rules.US_OFFSET_ZONES,
-                          vocabulary: Sequence[str] = rules.TRACKED_LANGUAGES) -> DataFrame:
+                          vocabulary: Sequence[str] = rules.TRACKED_LANGUAGES,
+                          start: str = rules.PERIOD_START, end: str = rules.PERIOD_END) -> DataFrame:
     """Commit mentions counted per day, zone and language.
 
     Commits are first counted per (repository, day, zone); only those counts
     meet the repository classification.
     """
-    per_repo_day = us_repo_day_counts(commit_log, offsets)
+    per_repo_day = us_repo_day_counts(commit_log, offsets, start, end)
     tracked = extracts.tracked_repo_languages(repo_languages, vocabulary)
     return (
         per_repo_day.join(tracked, "repo")
@@ -145,9 +149,10 @@ def question_tag_hits(questions: DataFrame) -> DataFrame:
     return distinct.select("id", hits.alias("hits")).where(F.size("hits") > 0)
 
 
-def _question_tags(questions: DataFrame, *columns: str) -> DataFrame:
+def _question_tags(questions: DataFrame, *columns: str, start: str = rules.PERIOD_START,
+                   end: str = rules.PERIOD_END) -> DataFrame:
     """One row per tag of each period question with an asker (repeated rows kept)."""
-    owned = extracts.question_rows(questions).where(F.col("owner_user_id").isNotNull())
+    owned = extracts.question_rows(questions, start, end).where(F.col("owner_user_id").isNotNull())
     return owned.select(
         *columns, "owner_user_id",
         dates.event_date(F.col("creation_date")).alias("event_date"),
@@ -175,25 +180,26 @@ def question_mentions(questions: DataFrame, qa_users: DataFrame | None,
     )
 
 
-def question_mention_counts(questions: DataFrame, qa_users: DataFrame) -> DataFrame:
+def question_mention_counts(questions: DataFrame, qa_users: DataFrame, scope: Scope = STUDY) -> DataFrame:
     """Question mentions counted per day, zone and language.
 
     Tag hits are summed per (asker, day) before the asker join -- map-side,
     in the same stage as the scan -- so a prolific asker is a single row per
     day on the shuffle.
     """
-    hit_cols = matching.tag_hit_counts(F.col("tag"))
+    hit_cols = matching.tag_hit_counts(F.col("tag"), scope.tag_keywords, scope.tag_aliases, scope.whole_tag)
     names = {lang: rules.column_name(lang) for lang in hit_cols}
     total = None
     for name in names.values():
         total = F.col(name) if total is None else total + F.col(name)
     # Tags that hit nothing (most of them) are dropped before the aggregate.
-    per_tag = _question_tags(questions).select(
+    per_tag = _question_tags(questions, start=scope.start, end=scope.end).select(
         "owner_user_id", "event_date", *[c.alias(names[lang]) for lang, c in hit_cols.items()]
     ).where(total > 0)
     per_asker_day = per_tag.groupBy("owner_user_id", "event_date").agg(
         *[F.sum(name).alias(name) for name in names.values()])
-    askers = extracts.user_zones(qa_users).withColumnRenamed("id", "owner_user_id")
+    askers = extracts.user_zones(qa_users, scope.asker_needles, scope.asker_zones) \
+        .withColumnRenamed("id", "owner_user_id")
     per_zone_day = per_asker_day.join(askers, "owner_user_id").groupBy(
         "event_date", "timezone"
     ).agg(*[F.sum(name).alias(name) for name in names.values()])
@@ -205,14 +211,14 @@ def question_mention_counts(questions: DataFrame, qa_users: DataFrame) -> DataFr
 
 def job_rows(job_adverts: DataFrame, state_zones: DataFrame,
              vocabulary: Sequence[str] = rules.TRACKED_LANGUAGES,
-             aliases: Mapping[str, str] = rules.JOB_ALIASES) -> DataFrame:
-    """Every advert row with a valid date (repeats kept): date, zone and flags."""
+             aliases: Mapping[str, str] = rules.JOB_ALIASES, period: tuple[str, str] | None = None) -> DataFrame:
+    """Every advert row with a valid date, in the period if one is given (repeats kept): date, zone and flags."""
     flags = matching.language_flags(F.col("sector"), vocabulary, aliases)
     parsed = job_adverts.select(
         "uniq_id", "location",
         dates.parse_us_date(F.col("date_added")).alias("event_date"),
         *[flag.alias(rules.column_name(lang)) for lang, flag in flags.items()],
-    ).where(F.col("event_date").isNotNull())
+    ).where(F.col("event_date").between(*map(F.lit, period)) if period else F.col("event_date").isNotNull())
     return extracts.with_advert_zone(parsed, state_zones).drop("state", "location")
 
 
@@ -230,13 +236,14 @@ def job_mentions(job_adverts: DataFrame, state_zones: DataFrame,
 
 def job_bucket_counts(job_adverts: DataFrame, state_zones: DataFrame,
                       vocabulary: Sequence[str] = rules.TRACKED_LANGUAGES,
-                      aliases: Mapping[str, str] = rules.JOB_ALIASES) -> DataFrame:
+                      aliases: Mapping[str, str] = rules.JOB_ALIASES,
+                      period: tuple[str, str] | None = None) -> DataFrame:
     """Per (day, zone): the number of adverts and of adverts flagged per language.
 
     Days whose adverts match nothing keep a row, which the wide job reports
     need.
     """
-    rows = job_rows(job_adverts, state_zones, vocabulary, aliases)
+    rows = job_rows(job_adverts, state_zones, vocabulary, aliases, period)
     names = [rules.column_name(lang) for lang in vocabulary]
     return rows.groupBy("event_date", "timezone").agg(
         F.count("*").alias("adverts"),
@@ -259,6 +266,24 @@ def bucket_mention_counts(buckets: DataFrame, vocabulary: Sequence[str] = rules.
 # ------------------------------------------------------------ all sources
 
 
+def scoped_advert_buckets(tables: Tables, scope: Scope = STUDY) -> DataFrame:
+    """Advert counts per (day, zone) under a scope's rules."""
+    period = (scope.start, scope.end) if scope.adverts_in_period else None
+    return job_bucket_counts(tables.job_adverts, tables.state_zones, scope.languages, scope.skill_aliases, period)
+
+
+def scoped_counts(tables: Tables, source: str, scope: Scope = STUDY) -> DataFrame:
+    """A source's mentions under a scope's rules, counted per day, zone and language."""
+    if source == "commits":
+        return commit_mention_counts(tables.commit_log, tables.repo_languages, scope.offset_zones, scope.languages,
+                                     scope.start, scope.end)
+    if source == "questions":
+        return question_mention_counts(tables.questions, tables.qa_users, scope)
+    if source == "jobs":
+        return bucket_mention_counts(scoped_advert_buckets(tables, scope), scope.languages)
+    raise ValueError(source)
+
+
 def all_mentions(commits: DataFrame, questions: DataFrame, jobs: DataFrame) -> DataFrame:
     """Bag union of the three row-level mention tables, tagged by source."""
     cols = ["event_date", "timezone", "language"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from langpulse import rules
 from langpulse.functions import dates, matching
 from langpulse.operators import extracts, mentions
+from langpulse.scope import STUDY, Scope
 
 HOURS_PER_YEAR = 2080
 _AMOUNT = r"\$((?:[0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)(?:\.[0-9]+)?)"
@@ -103,18 +104,19 @@ def commit_mentions_by_bytes(commit_log: DataFrame, repo_languages: DataFrame,
             F.sum("commits").alias("mentions"), F.sum(F.col("commits") * weight).alias("weighted"))
 
 
-def question_tag_hits_clean_by_day(questions: DataFrame, qa_users: DataFrame) -> DataFrame:
+def question_tag_hits_clean_by_day(questions: DataFrame, qa_users: DataFrame, scope: Scope = STUDY) -> DataFrame:
     """Questions of US members per day and language, by whole tags and at most once each."""
     flags = {rules.column_name(lang): flag
-             for lang, flag in matching.language_flags(F.col("tags"), delimiter="|").items()}
-    per_asker = extracts.question_rows(questions).where(F.col("owner_user_id").isNotNull()).select(
+             for lang, flag in matching.language_flags(
+                 F.col("tags"), scope.languages, scope.skill_aliases, "|").items()}
+    per_asker = extracts.question_rows(questions, scope.start, scope.end).where(F.col("owner_user_id").isNotNull()).select(
         F.col("owner_user_id").alias("id"), dates.event_date(F.col("creation_date")).alias("event_date"),
         *[flag.alias(name) for name, flag in flags.items()]) \
         .groupBy("id", "event_date").agg(*[F.count_if(F.col(name)).alias(name) for name in flags])
-    per_day = per_asker.join(extracts.us_users(qa_users).select("id"), "id").groupBy("event_date").agg(
+    per_day = per_asker.join(extracts.us_users(qa_users, scope.asker_needles).select("id"), "id").groupBy("event_date").agg(
         *[F.sum(name).alias(name) for name in flags])
     return mentions.unpivot_counts(per_day, ["event_date"],
-                                   {lang: rules.column_name(lang) for lang in rules.TRACKED_LANGUAGES})
+                                   {lang: rules.column_name(lang) for lang in scope.languages})
 
 
 def technology_growth(commit_log: DataFrame, repo_languages: DataFrame, questions: DataFrame,

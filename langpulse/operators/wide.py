@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from langpulse import rules
 from langpulse.functions import dates
 from langpulse.operators import reports, reshape
+from langpulse.scope import STUDY, Scope
 from langpulse.sources.sinks import json_record
 
-QUESTION_ORDER = rules.QUESTION_REPORT_ORDER
 QUESTION_ZONE_ROWS = ("PST", "CST", "MST", "EST")
 KEYS = {"total": None, "day": "date", "month": "month", "weekday": "weekday", "timezone": "timezone"}
 
@@ -34,27 +34,30 @@ def position_in(col: str, order) -> Column:
     return pos
 
 
-def commit_wide(counts: DataFrame, dimension: str) -> DataFrame:
+def commit_wide(counts: DataFrame, dimension: str, scope: Scope = STUDY) -> DataFrame:
+    def pivot(long, key):
+        return reports.pivot_report(long, key, scope.languages)
+
     if dimension == "total":
-        return reports.pivot_report(reports.total(counts), None)
+        return pivot(reports.total(counts), None)
     if dimension == "day":
         long = reports.by_day(counts).withColumnRenamed("event_date", "date")
-        return reports.pivot_report(long, "date").orderBy("date")
+        return pivot(long, "date").orderBy("date")
     if dimension == "month":
-        return reports.pivot_report(reports.by_month(counts), "month").orderBy("month")
+        return pivot(reports.by_month(counts), "month").orderBy("month")
     if dimension == "weekday":
-        return reports.pivot_report(reports.by_weekday(counts), "weekday").orderBy("weekday")
+        return pivot(reports.by_weekday(counts), "weekday").orderBy("weekday")
     if dimension == "timezone":
-        wide = reports.pivot_report(reports.by_timezone(counts), "timezone")
+        wide = pivot(reports.by_timezone(counts), "timezone")
         return wide.orderBy(position_in("timezone", rules.ZONE_ORDER))
     raise ValueError(dimension)
 
 
-def question_wide(counts: DataFrame, dimension: str) -> DataFrame:
+def question_wide(counts: DataFrame, dimension: str, scope: Scope = STUDY) -> DataFrame:
     spark = counts.sparkSession
 
     def pivot(long, key):
-        return reports.pivot_report(long, key, QUESTION_ORDER, fill_zero=False)
+        return reports.pivot_report(long, key, scope.question_order, fill_zero=False)
 
     if dimension == "total":
         wide = pivot(reports.total(counts), None)
@@ -67,7 +70,7 @@ def question_wide(counts: DataFrame, dimension: str) -> DataFrame:
 
     if dimension == "day":
         long = reports.by_day(counts).withColumnRenamed("event_date", "date")
-        return pivot(with_axis(long, "date", reshape.day_axis(spark)), "date").orderBy("date")
+        return pivot(with_axis(long, "date", reshape.day_axis(spark, scope.start, scope.end)), "date").orderBy("date")
     if dimension == "month":
         # Empty rows for the twelve months put every month on the report; one
         # rollup then yields the month rows and the total row in a single aggregate.
@@ -76,7 +79,7 @@ def question_wide(counts: DataFrame, dimension: str) -> DataFrame:
             F.lit(None).cast("bigint").alias("n"))
         rows = reports.by_month(counts).unionByName(axis)
         rolled = rows.rollup("month").agg(
-            *reports.pivot_cells(rows, QUESTION_ORDER, fill_zero=False),
+            *reports.pivot_cells(rows, scope.question_order, fill_zero=False),
             F.grouping("month").alias("is_total"))
         return rolled.orderBy("is_total", "month").drop("is_total")
     if dimension == "weekday":
@@ -90,9 +93,9 @@ def question_wide(counts: DataFrame, dimension: str) -> DataFrame:
     raise ValueError(dimension)
 
 
-def job_wide(buckets: DataFrame, dimension: str) -> DataFrame:
-    cells = reports.flag_cells(rules.TRACKED_LANGUAGES)
-    names = [rules.column_name(v) for v in rules.TRACKED_LANGUAGES]
+def job_wide(buckets: DataFrame, dimension: str, scope: Scope = STUDY) -> DataFrame:
+    cells = reports.flag_cells(scope.languages)
+    names = [rules.column_name(v) for v in scope.languages]
     if dimension == "total":
         return buckets.agg(*cells)
     if dimension == "day":

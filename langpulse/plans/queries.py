@@ -12,26 +12,19 @@ from pyspark.sql import functions as F
 
 from langpulse import rules
 from langpulse.functions import dates, matching, places
-from langpulse.operators import analysis, extracts, mentions, reports, reshape, technologies, wide
+from langpulse.operators import analysis, coverage, extracts, mentions, reports, reshape, technologies, wide
 from langpulse.operators.joins import bounded_broadcast
+from langpulse.scope import STUDY, Scope, plain_scope
 from langpulse.sources.tables import Tables
 
 
-
-def _counts(spark: SparkSession, folder: str, source: str) -> DataFrame:
-    t = Tables(spark, folder)
-    if source == "commits":
-        return mentions.commit_mention_counts(t.commit_log, t.repo_languages)
-    if source == "questions":
-        return mentions.question_mention_counts(t.questions, t.qa_users)
-    if source == "jobs":
-        return mentions.job_mention_counts(t.job_adverts, t.state_zones)
-    raise ValueError(source)
+def _counts(spark: SparkSession, folder: str, source: str, scope: Scope = STUDY) -> DataFrame:
+    return mentions.scoped_counts(Tables(spark, folder), source, scope)
 
 
-def _all_counts(spark: SparkSession, folder: str, sources=rules.SOURCES) -> DataFrame:
+def _all_counts(spark: SparkSession, folder: str, sources=rules.SOURCES, scope: Scope = STUDY) -> DataFrame:
     """Counted mentions of the given sources, tagged by ``source``."""
-    return mentions.tag_sources({s: _counts(spark, folder, s) for s in sources})
+    return mentions.tag_sources({s: _counts(spark, folder, s, scope) for s in sources})
 
 
 # ------------------------------------------------------------- extracts
@@ -304,11 +297,35 @@ def jobs_zone_wide(spark, folder):
 # ------------------------------------------------------- cross-source
 
 
-def all_source_reports(spark, folder):
-    counts = _all_counts(spark, folder)
+def all_source_reports(spark, folder, scope: Scope = STUDY):
+    """All fifteen long reports, under the study's rules or those of another scope."""
+    counts = _all_counts(spark, folder, scope=scope)
     return reports.all_reports(counts, weekday_as_name=F.col("source") == "questions", by=["source"])
 
 
+# A year across two calendar years, with languages that the study didn't track and few, plain place rules.
+NEWER_LANGUAGES = plain_scope(
+    "2015-07-01", "2016-06-30", ("python", "ruby", "swift", "typescript"),
+    {-480: "PST", -420: "MST", -360: "CST", -300: "EST", -240: "EST"},
+    [("CA", "PST"), ("WA", "PST"), ("CO", "MST"), ("TX", "CST"), ("NY", "EST")])
+
+
+def reports_for_chosen_scope(spark, folder, scope: Scope = NEWER_LANGUAGES):
+    """All fifteen reports for a period, languages and places of choice; see ``langpulse.scope``."""
+    return all_source_reports(spark, folder, scope)
+
+
+def study_coverage(spark, folder):
+    """How many events of each source pass each of the study's rules."""
+    return coverage.study_coverage(Tables(spark, folder))
+
+
+def languages_by_state(spark, folder):
+    """Per state, the questions asked about and the adverts that ask for each language."""
+    t = Tables(spark, folder)
+    return coverage.languages_by_state(t.questions, t.qa_users, t.job_adverts)
+
+
 def compare_sources(spark, folder):
     return reshape.compare_sources(_all_counts(spark, folder))
 

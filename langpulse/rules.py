@@ -8,6 +8,8 @@ comments), because changing them changes the counts.
 
 from __future__ import annotations
 
+import re
+
 # The ten tracked languages, lower case, in commit and job report order.
 TRACKED_LANGUAGES = (
     "javascript", "sql", "java", "c#", "php", "python", "c++", "c", "ruby", "objective-c",
@@ -23,8 +25,8 @@ COLUMN_NAMES = {"c#": "c_sharp", "c++": "cpp", "objective-c": "objective_c"}
 
 
 def column_name(language: str) -> str:
-    """Report column name of a tracked language (c# -> c_sharp, ...)."""
-    return COLUMN_NAMES.get(language, language)
+    """Report column name of a language (c# -> c_sharp, asp.net -> asp_net, ...)."""
+    return COLUMN_NAMES.get(language) or re.sub(r"[^\w ]", "_", language)
 
 
 def report_column(heading: str) -> str:
@@ -58,6 +60,19 @@ STATE_ZONE_NAMES = {
     "Eastern Time Zone": "EST",
 }
 
+# Postal codes and English names of the 50 states and the District of Columbia.
+STATE_NAMES = {
+    "AL": "Alabama", "AK": "Alaska", "AZ": "Arizona", "AR": "Arkansas", "CA": "California", "CO": "Colorado",
+    "CT": "Connecticut", "DE": "Delaware", "DC": "District of Columbia", "FL": "Florida", "GA": "Georgia",
+    "HI": "Hawaii", "ID": "Idaho", "IL": "Illinois", "IN": "Indiana", "IA": "Iowa", "KS": "Kansas", "KY": "Kentucky",
+    "LA": "Louisiana", "ME": "Maine", "MD": "Maryland", "MA": "Massachusetts", "MI": "Michigan", "MN": "Minnesota",
+    "MS": "Mississippi", "MO": "Missouri", "MT": "Montana", "NE": "Nebraska", "NV": "Nevada", "NH": "New Hampshire",
+    "NJ": "New Jersey", "NM": "New Mexico", "NY": "New York", "NC": "North Carolina", "ND": "North Dakota",
+    "OH": "Ohio", "OK": "Oklahoma", "OR": "Oregon", "PA": "Pennsylvania", "RI": "Rhode Island", "SC": "South Carolina",
+    "SD": "South Dakota", "TN": "Tennessee", "TX": "Texas", "UT": "Utah", "VT": "Vermont", "VA": "Virginia",
+    "WA": "Washington", "WV": "West Virginia", "WI": "Wisconsin", "WY": "Wyoming",
+}
+
 # Question askers: a member is kept when the location contains, case-sensitively
 # and anywhere, one of these needles.  Some state names are capitalised and
 # some are not, and "MT" and "NE" are fused into "MTNE", as in the study.
