@@ -26,12 +26,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from langpulse.llm.shared import saved
+from langpulse.llm.shared import free_name, saved, with_row_keys
 from langpulse.operators.joins import bounded_broadcast
 
 ENTROPY_SHARE = 0.95  # of the entropy of equal weights
 MAX_PASSES = 4.0
 BLOCK_TOKENS = 250_000
+RANGE_BLOCKS = 1000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def bisect(holds: Callable[[float], bool], steps: int = 50) -> float:
@@ -79,6 +81,23 @@ def source_weights(counted: DataFrame, entropy_share: float, max_passes: float,
     return sources.withColumn("weight", weight).withColumn("quota", F.round(F.col("weight") * budget))
 
 
+def block_starts(blocks: DataFrame) -> DataFrame:
+    """Each block's (source, pass, block, n) with ``start``, the tokens of its source's blocks before it.
+
+    Blocks are summed in ranges first, so no source's blocks are all ordered in one task.
+    """
+    ranged = blocks.withColumn("range", F.floor(F.col("block") / RANGE_BLOCKS))
+    before = lambda *keys: Window.partitionBy(*keys[:-1]).orderBy(*keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy("source", "pass", "range").agg(F.sum("n").alias("n"))
+    offsets = sums.select(F.col("source").alias("of"), F.col("pass").alias("in_pass"), F.col("range").alias("in_range"),
+                          F.coalesce(F.sum("n").over(before("source", ("pass", "range"))), F.lit(0)).alias("offset"))
+    within = F.coalesce(F.sum("n").over(before("source", "pass", "range", ("block",))), F.lit(0))
+    same = F.col("source").eqNullSafe(F.col("of")) & (F.col("pass") == F.col("in_pass")) \
+        & (F.col("range") == F.col("in_range"))
+    return ranged.withColumn("within", within).join(offsets, same) \
+        .select("source", "pass", "block", "n", (F.col("offset") + F.col("within")).alias("start"))
+
+
 def mix_sources(docs: DataFrame, entropy_share: float = ENTROPY_SHARE, max_passes: float = MAX_PASSES,
                 budget: int | None = None, seed: int = 17, id_col: str = "doc_id", source_col: str = "source",
                 text_col: str = "text") -> DataFrame:
@@ -99,9 +118,8 @@ def mix_sources(docs: DataFrame, entropy_share: float = ENTROPY_SHARE, max_passe
         .withColumn("draw", F.xxhash64("row", "pass", F.lit(seed))) \
         .withColumn("block", F.pmod(F.col("draw"), blocks))
     keys = ["source", "pass", "block"]
-    ahead = Window.partitionBy("source").orderBy("pass", "block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = used.groupBy(keys).agg(F.sum("n_tokens").alias("n")) \
-        .select(*(F.col(k).alias(f"of_{k}") for k in keys), F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("start"))
+    starts = block_starts(used.groupBy(keys).agg(F.sum("n_tokens").alias("n"))) \
+        .select(*(F.col(k).alias(f"of_{k}") for k in keys), "start")
     within = Window.partitionBy(keys).orderBy("draw", "row").rowsBetween(Window.unboundedPreceding, -1)
     placed = used.withColumn("before", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
     same: Column = F.col("source").eqNullSafe(F.col("of_source")) & (F.col("pass") == F.col("of_pass")) \
@@ -112,10 +130,12 @@ def mix_sources(docs: DataFrame, entropy_share: float = ENTROPY_SHARE, max_passe
         (offset / F.col("quota")).alias("place"))
 
 
-def repeat_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with every row as often as the mixture uses its id; rows without an id stay as they are."""
-    uses = mix_sources(docs, id_col=id_col, **options).groupBy(id_col) \
-        .agg((F.max("pass") + 1).alias("uses")).withColumnRenamed(id_col, "used_id")
-    once = F.coalesce(F.col("uses"), F.when(F.col(id_col).isNull(), 1))
-    return docs.join(uses, F.col(id_col) == F.col("used_id"), "left").where(once.isNotNull()) \
-        .withColumn("used_id", F.explode(F.sequence(F.lit(1), once))).select(*(docs[c] for c in docs.columns))
+def repeat_documents(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with every row as often as the mixture uses it, in the order of the mixture."""
+    rows, key = with_row_keys(docs, "keyed-documents")
+    uses = mix_sources(rows, id_col=key, **options).groupBy(F.col(key).alias("used")) \
+        .agg(F.collect_list("place").alias("places"))  # as many as passes
+    place = free_name(docs, "place")
+    used = rows.join(bounded_broadcast(saved(uses, "uses"), MAX_BROADCAST_ROWS), F.col(key) == F.col("used"))
+    return used.select(*(rows[c] for c in docs.columns), F.explode("places").alias(place)) \
+        .repartitionByRange(place).sortWithinPartitions(place).drop(place)

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from langpulse.llm.components import components
-from langpulse.llm.shared import saved
+from langpulse.llm.shared import saved, with_row_keys
 from langpulse.llm.word_hashing import hash_words, lowered_chunks, mix
 from langpulse.operators.joins import bounded_broadcast
 
@@ -299,7 +299,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return linked.select(columns).unionByName(alone.select(columns))
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates."""
-    dropped = saved(near_duplicates(docs, id_col, text_col).where("NOT kept").select(id_col).distinct(), "dropped-ids")
-    return docs.join(bounded_broadcast(dropped, MAX_BROADCAST_IDS), id_col, "left_anti").select(docs.columns)
+def drop_near_duplicates(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near duplicates.
+
+    Rows are told apart by keys of their own: of repeated rows one stays, and
+    different texts that share an id, or have none, are judged each for itself.
+    """
+    rows, key = with_row_keys(docs, "keyed-documents")
+    dropped = saved(near_duplicates(rows, key, text_col).where("NOT kept").select(key), "dropped-rows")
+    return rows.join(bounded_broadcast(dropped, MAX_BROADCAST_IDS), key, "left_anti").select(docs.columns)

@@ -49,14 +49,15 @@ _DIGIT_WORD = re.compile(rf"(?i){_DIGIT}")
 # Latin text up to U+024F holds no look-alikes, except for invisible and no-break characters.
 _FOREIGN = re.compile(r"[ ­Ͱ-ϿЀ-ԯ؀-෿ -‏‐-―․ "
                       r"⁠-⁤−　。﹒﻿！-｡]")
-_BRACKETED = re.compile(r"(?i) *[\[({<] *(?:(at|@)|dot|\.|punkt|punto|point) *[\])}>] *")
+# Spaces before a piece are only taken from where they begin, so that a long run of them is read once.
+_BRACKETED = re.compile(r"(?i)(?:(?<! ) +)?[\[({<] *(?:(at|@)|dot|\.|punkt|punto|point) *[\])}>] *")
 _HIDDEN_DOT = r"(?: +dot +| *[\[({<] *(?:dot|\.|punkt|punto|point) *[\])}>] *)"
 _AT = r"(?:@| *[\[({<] *(?:at|@) *[\])}>] *)"
 # A spoken "at" needs a disguised dot after it: "look at example.com" holds no address.
 _SPOKEN = re.compile(rf"(?i)[A-Za-z0-9._%+-](?:{_AT}|( +at +)(?=[A-Za-z0-9.-]+{_HIDDEN_DOT}[A-Za-z0-9]))"
                      rf"[A-Za-z0-9-]+(?:(?:\.|{_HIDDEN_DOT})[A-Za-z0-9-]+)+")
 _SPOKEN_IP = re.compile(rf"(?i)(?<![0-9])[0-9]+(?:(?:\.|{_HIDDEN_DOT})[0-9]+){{3}}")
-_SPOKEN_DOT = re.compile(r"(?i) +dot +")
+_SPOKEN_DOT = re.compile(r"(?i)(?<! ) +dot +")
 _DOT_WORD = re.compile(r"[ \[({<](?:dot|DOT|Dot)[ \])}>]")
 
 

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from langpulse.session import checkpoint_dir
 
@@ -25,6 +26,20 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_row_keys(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``df``, written out once with a number of its own for every row, and that column's name."""
+    key = free_name(df, "row_key")
+    return saved(df.withColumn(key, F.monotonically_increasing_id()), name), key
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to the shared folder and read again.
 

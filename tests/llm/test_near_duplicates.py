@@ -72,10 +72,19 @@ def test_odd_rows(odd_docs, no_docs):
     assert group[5] == group[6] == 5 and group[0] == 0 and group[1] == 1 and group[None] is None
     kept = near_duplicates.drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert {r.doc_id for r in kept.collect()} == {None, 0, 1, 2, 3, 4, 5, 7, 8}
+    rows = kept.collect()
+    assert {r.doc_id for r in rows} == {None, 0, 1, 2, 3, 4, 5, 7, 8} and len(rows) == 9
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_rows_that_share_an_id_are_judged_each_for_itself(spark):
+    copy, other = "a b c d e f g", "q r s t u v w"
+    docs = spark.createDataFrame([(1, copy, 0), (2, copy, 0), (2, other, 0), (None, copy, 0), (3, other, 0)],
+                                 "doc_id long, text string, row_key int")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(r.text for r in kept.collect()) == [copy, other]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 999), (5, 5), (999, 1000)], "a long, b long")
     found = {r.node: r.component for r in components(links).collect()}

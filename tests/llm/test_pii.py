@@ -1,6 +1,7 @@
 """All addresses, numbers and names here are made up for the tests."""
 
 import re
+import time
 
 import pytest
 from hypothesis import given
@@ -56,6 +57,14 @@ def test_clean_texts_stay_clean(text):
     assert pii.find_spans(text) == ([], [])
 
 
+@pytest.mark.parametrize("text", [" " * 300_000, "a@b.cc" + " " * 300_000 + "[dot] x dot y", "( " * 100_000, "one " + "-" * 300_000,
+                                  "a" + " " * 300_000 + "at b dot c", "+1" + " " * 300_000, "1 dot " * 50_000])
+def test_long_runs_take_linear_time(text):
+    start = time.process_time()
+    pii.find_spans(text)
+    assert time.process_time() - start < 3  # a quadratic search takes minutes
+
+
 def test_redaction_and_odd_rows(odd_docs, no_docs):
     text = "a@b.cc, 10.0.0.1"
     assert pii.redact(text, pii.find_spans(text)[1]) == "[EMAIL], [IP]"

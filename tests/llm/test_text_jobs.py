@@ -1,6 +1,7 @@
 """Mixing, fingerprints, licenses, toxicity, language model, vectors and WARC records."""
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -37,6 +38,28 @@ def test_mixture_of_odd_rows(odd_docs, no_docs):
     assert mixing.mix_sources(no_docs).count() == 0
 
 
+def test_mixture_places_follow_the_blocks(spark, monkeypatch):
+    """Within a source and pass, places are the running token counts over blocks and draws, in small ranges too."""
+    monkeypatch.setattr(mixing, "BLOCK_TOKENS", 50)
+    monkeypatch.setattr(mixing, "RANGE_BLOCKS", 3)
+    rows = [(i, ["a", "b", None][i % 3 if i < 60 else 0], "w " * (i % 9)) for i in range(400)]
+    used = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).toPandas()
+    for _, source in used.fillna({"source": "none"}).sort_values("place").groupby("source"):
+        quota = source.n_tokens.iloc[0] / source.place.iloc[1]  # the first one begins at 0
+        before = source.n_tokens.cumsum() - source.n_tokens
+        assert np.allclose(source.place * quota, before) and (np.diff(source["pass"]) >= 0).all()
+
+
+def test_documents_repeat_in_the_order_of_the_mixture(spark):
+    rows = [(i, "big" if i < 300 else "small", f"w{i} " * 9, i) for i in range(330)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, uses int")
+    repeated = [r.doc_id for r in mixing.repeat_documents(docs).collect()]
+    placed = [r.doc_id for r in mixing.mix_sources(docs).orderBy("place").collect()]
+    assert sorted(repeated) == sorted(placed) and set(repeated) == set(range(330)) and len(repeated) > 330
+    first = repeated[:len(repeated) // 2]  # copies lie apart, and each half holds both sources alike
+    assert 0.4 < sum(i >= 300 for i in first) / sum(i >= 300 for i in repeated) < 0.6
+
+
 def test_fingerprints_follow_edits_and_order(spark):
     words = [f"word{i}" for i in range(400)]
     texts = [" ".join(words), " ".join(words[:300] + [f"new{i}" for i in range(100)]),
@@ -174,6 +197,27 @@ def test_tree_finds_all_with_small_leaves():
     assert [(-score, i) for _, i, score in found] == want
 
 
+def test_warc_payloads_keep_their_bytes(spark):
+    page = "<html><title>é</title><p>café".encode("latin-1")
+    rows = [("1", "u", "d", "Content-Type: text/html; charset=ISO-8859-1", page, None),
+            ("2", "u", "d", None, page, "sha1:STATED"), ("3", "u", "d", "charset=no-such-set", b"<p>plain", None)]
+    records = warc.derive_records(spark.createDataFrame(
+        rows, "record_id string, target_uri string, date string, http_headers string, payload binary, payload_digest string"))
+    latin, stated, plain = sorted((r for r in records.collect() if r.record_type == "conversion"), key=lambda r: r.refers_to)
+    assert latin.content == "é\ncafé" and latin.source_digest == warc.digest(page)
+    assert "caf\ufffd" in stated.content and stated.source_digest == "sha1:STATED" and plain.content == "plain"
+
+
+@pytest.mark.parametrize("piece", ["<svg>", "<script ", "<a ", "<title>", "<!--", "<p", "<html ", "<a href", " ", "<"])
+def test_broken_pages_take_linear_time(piece):
+    page = piece * 60_000
+    start = time.process_time()
+    for whole in (page, page + ">"):
+        warc.page_text(whole)
+        warc.page_fields(whole)
+    assert time.process_time() - start < 3  # a quadratic search takes minutes
+
+
 def test_warc_records_refer_to_their_response(spark):
     page = "<html lang=en><head><title>A &amp; b</title></head><body><p>One<br>two</p><script>x</script>" \
            "<a href='/c'>c</a></body></html>"
