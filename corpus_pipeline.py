@@ -18,9 +18,10 @@ from langpulse.llm.shared import saved
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a model of the labelled ones doesn't find toxic."""
+    """Documents that a model of the labelled ones doesn't find toxic; one without words can't be."""
     model = toxicity.train(*toxicity.labelled_sample(docs, read(spark, sf_dir, "labels")))
-    return docs.where(toxicity.score_column(model) < toxicity.THRESHOLD)
+    wordless = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"\S")
+    return docs.where(wordless | (toxicity.score_column(model) < toxicity.THRESHOLD))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,13 +36,17 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the source mixture uses them."""
+    """Documents as often as the source mixture uses them, in its order."""
     return mixing.repeat_documents(docs)
 
 
+def rank_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+
+
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document."""
-    return bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+    return bpe.encode_documents(docs, rank_file())
 
 
 STAGES = [
