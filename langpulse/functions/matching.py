@@ -110,7 +110,8 @@ def repeat_hits(counts: Mapping[str, Column]) -> Column:
 def skill_tokens(text: Column, delimiter: str = ",") -> Column:
     """Split on the delimiter; strip every token of white space and lower-case it."""
     d = regex_literal(delimiter)
-    squeezed = F.regexp_replace(strip_ws(F.lower(text)), rf"{_WS}*{d}{_WS}*", delimiter)
+    # White space before a delimiter is only taken from where it begins, so that a long run of it is read once.
+    squeezed = F.regexp_replace(strip_ws(F.lower(text)), rf"(?:(?<!{_WS}){_WS}+)?{d}{_WS}*", delimiter)
     return F.split(squeezed, d)
 
 
