@@ -20,9 +20,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from langpulse.llm.shared import slices
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PART_CHARS = 200_000
 
@@ -67,12 +70,14 @@ def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id",
 
     def encode_batches(batches):
         encoding = load_encoding(rank_file)
-        for batch in batches:
-            yield pd.DataFrame({id_col: batch["id"],
-                                "token_ids": [encode(encoding, t or "").astype("int32") for t in batch["text"]]})
+        for rows in (rows for batch in batches for rows in slices(batch)):
+            found = [encode(encoding, t or "").astype("int32") for t in rows.column("text").to_pylist()]
+            edges = np.cumsum([0, *map(len, found)]).astype("int32")
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("id"), pa.ListArray.from_arrays(edges, np.concatenate(found))], [id_col, "token_ids"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(encode_batches, f"`{id_col}` {id_type}, token_ids array<int>")
+    return rows.mapInArrow(encode_batches, f"`{id_col}` {id_type}, token_ids array<int>")
 
 
 def token_digests(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

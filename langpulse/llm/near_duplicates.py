@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from langpulse.llm.components import components
-from langpulse.llm.shared import saved, with_row_keys
+from langpulse.llm.shared import saved, slices, with_row_keys
 from langpulse.llm.word_hashing import hash_words, lowered_chunks, mix
 from langpulse.operators.joins import bounded_broadcast
 
@@ -105,14 +105,15 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _sketch_batches(batches):
-    for batch in batches:
-        sets = shingle_sets(batch["text"])
+    for rows in (rows for batch in batches for rows in slices(batch)):
+        sets = shingle_sets(rows.column("text").to_pylist())
         full = [s for s in sets if len(s)]
         bands = iter(sketches(full)) if full else iter(())
-        yield pd.DataFrame({
-            "id": batch["id"], "n_shingles": [len(s) for s in sets],
-            "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-            "bands": [next(bands) if len(s) else None for s in sets]})
+        yield pa.RecordBatch.from_pydict({
+            "id": rows.column("id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+            "digest": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
+                               pa.binary()),
+            "bands": pa.array([next(bands) if len(s) else None for s in sets], pa.list_(pa.int64()))})
 
 
 def estimate(a: Column, b: Column) -> Column:
@@ -134,12 +135,12 @@ def _similar_sizes(a: Column, b: Column) -> Column:
 def _full_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
     """(id, shingles) of the documents with these distinct ids."""
     def sets(batches):
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"],
-                                "shingles": [s.view(np.int64) for s in shingle_sets(batch["text"])]})
+        for rows in (rows for batch in batches for rows in slices(batch)):
+            found = [s.view(np.int64) for s in shingle_sets(rows.column("text").to_pylist())]
+            yield pa.RecordBatch.from_pydict({"id": rows.column("id"), "shingles": pa.array(found, pa.list_(pa.int64()))})
 
     texts = docs.join(bounded_broadcast(ids, MAX_BROADCAST_IDS), "id", "left_semi")
-    return saved(texts.mapInPandas(sets, "id long, shingles array<long>"),
+    return saved(texts.select("id", "text").mapInArrow(sets, "id long, shingles array<long>"),
                  "shingle-sets")
 
 
@@ -273,7 +274,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``kept`` is true for the document that stands for its group.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketched = saved(docs.mapInPandas(_sketch_batches, "id long, n_shingles long, digest binary, bands array<long>"),
+    sketched = saved(docs.mapInArrow(_sketch_batches, "id long, n_shingles long, digest binary, bands array<long>"),
                      "sketches")
     classes = saved(sketched.where("digest IS NOT NULL AND id IS NOT NULL").groupBy("digest").agg(
         F.min("id").alias("rep"), F.min("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands")),

@@ -24,9 +24,12 @@ import unicodedata
 from bisect import bisect_right
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from langpulse.llm.shared import slices
+
 KINDS = ("email", "ip", "card", "phone")
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -228,8 +231,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def redact_column(text: str = "text"):
     """Column expression: the text with every finding replaced by its kind."""
-    @F.pandas_udf("string")
-    def redacted(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: t if t is None else redact(t, find_spans(t)[1]))
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array) -> pa.Array:
+        parts = [pa.array([None if t is None else redact(t, find_spans(t)[1]) for t in part.to_pylist()], pa.string())
+                 for part in slices(texts)]
+        return pa.concat_arrays(parts or [pa.array([], pa.string())])
 
     return redacted(F.col(text))

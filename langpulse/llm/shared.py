@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from langpulse.session import checkpoint_dir
 
 
+SLICE_ROWS = 500
+
+
 def shared_folder(spark: SparkSession) -> str:
     """A folder that every machine of the cluster reaches, for intermediate tables.
 
@@ -26,6 +31,16 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def slices(batch: pa.RecordBatch | pa.Array, rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch | pa.Array]:
+    """An Arrow batch or array in short slices, so that Python only holds the texts of one at a time.
+
+    Python workers live on from stage to stage, so memory that a batch frees goes back to the system.
+    """
+    for start in range(0, len(batch), rows):
+        yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
