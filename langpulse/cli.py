@@ -6,6 +6,8 @@
     python -m langpulse report-to-json --input REPORT_CSV --output OUT
     python -m langpulse import-reports --input REPORTS --output OUT [--suffix _wide]
     python -m langpulse stream SOURCE --landing DIR --tables TABLES --report OUT --checkpoint DIR
+    python -m langpulse live SOURCE --landing DIR --tables TABLES --store STORE
+    python -m langpulse live-reports --input STORE --output OUT
 
 ``lines-to-wide`` reads a folder of ``(('MM/dd/yyyy', 'language'), n)`` count
 lines and writes the wide day report as one CSV file in date order.
@@ -17,7 +19,8 @@ read go to ``OUT/unreadable`` with their file.
 ``stream`` processes the raw table files that have arrived in ``--landing``
 since the last run (or, with ``--continuous``, keeps running) and upserts the
 per-day counts into ``--report``; rerun it with the same ``--checkpoint`` to
-resume.
+resume.  ``live`` does the same for all of a source's reports, and
+``live-reports`` writes the fifteen reports of a store as they stand now.
 
 ``publish`` runs each source's pipeline once, writes its counted mentions
 (one row per day, zone and language) under ``OUT/<source>/mention_counts``
@@ -45,7 +48,7 @@ from langpulse.scope import STUDY, Scope, read_scope
 from langpulse.session import build_session
 from langpulse.sources import readers, report_files, sinks
 from langpulse.sources.tables import Tables
-from langpulse.streaming import day_counts
+from langpulse.streaming import day_counts, live_reports
 
 LINE_BUCKETS = {
     # dimension: (long report builder, bucket column, quoted, bucket text)
@@ -168,7 +171,8 @@ def main(argv=None) -> int:
     r.add_argument("--master", default=None)
     for name, text in (("lines-to-wide", "count lines to the wide day report CSV"),
                        ("report-to-json", "a wide report CSV to a JSON array of records"),
-                       ("stream-report", "the current counts of a report that a stream keeps")):
+                       ("stream-report", "the current counts of a report that a stream keeps"),
+                       ("live-reports", "the current fifteen reports of a store that streams keep")):
         c = sub.add_parser(name, help=text)
         c.add_argument("--input", required=True)
         c.add_argument("--output", required=True)
@@ -187,6 +191,14 @@ def main(argv=None) -> int:
     st.add_argument("--files-per-batch", type=int, default=100)
     st.add_argument("--continuous", action="store_true")
     st.add_argument("--master", default=None)
+    li = sub.add_parser("live", help="keep all of a source's reports current from arriving files")
+    li.add_argument("source", choices=rules.SOURCES)
+    li.add_argument("--landing", required=True, help="folder the raw table's Parquet files arrive in")
+    li.add_argument("--tables", required=True, help="folder of the static lookup tables")
+    li.add_argument("--store", required=True, help="folder of the counts and checkpoints of all sources")
+    li.add_argument("--files-per-batch", type=int, default=100)
+    li.add_argument("--continuous", action="store_true")
+    li.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     if args.command == "publish":
@@ -201,6 +213,11 @@ def main(argv=None) -> int:
                                     f"{args.output}/unreadable").write.parquet(f"{args.output}/reports")
     elif args.command == "stream-report":
         sinks.write_csv(day_counts.read_day_counts(spark, args.input), args.output)
+    elif args.command == "live-reports":
+        sinks.write_csv(live_reports.read_reports(spark, args.input), args.output)
+    elif args.command == "live":
+        live_reports.start_source(spark, args.source, args.landing, args.tables, args.store, args.files_per_batch,
+                                  available_now=not args.continuous).awaitTermination()
     elif args.command == "stream":
         query = day_counts.start_day_counts(
             spark, args.source, args.landing, args.tables, args.report, args.checkpoint,
