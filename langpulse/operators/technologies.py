@@ -155,3 +155,37 @@ def technology_growth(commit_log: DataFrame, repo_languages: DataFrame, question
         "source", "term", "first_n", "second_n", share("first_n", "first_all").alias("first_share"),
         share("second_n", "second_all").alias("second_share")).withColumn(
         "growth", F.when(F.col("first_share") > 0, F.col("second_share") / F.col("first_share")))
+
+
+def names_language(text: Column, language: str) -> Column:
+    """Whether a text names a language, in any case and as a word of its own; NULL names none.
+
+    ``+`` and ``#`` after a name and ``-`` before it belong to another language's name.
+    """
+    return F.coalesce(text.rlike(
+        rf"(?i)(?<![\p{{L}}\p{{Nd}}-]){matching.regex_literal(language)}(?![\p{{L}}\p{{Nd}}+#])"), F.lit(False))
+
+
+def languages_named_in_adverts(job_adverts: DataFrame,
+                               vocabulary: Sequence[str] = rules.TRACKED_LANGUAGES) -> DataFrame:
+    """Per language, the adverts that name it in title, skills or description, and those that skill matching misses.
+
+    Texts are searched before repeated adverts are dropped, so only flags are
+    shuffled and not the descriptions.
+    """
+    listed = matching.language_flags(F.col("sector"), vocabulary, {})
+    texts = {"in_title": "job_title", "in_skills": "sector", "in_description": "job_description"}
+    found = {language: F.struct(*[names_language(F.col(column), language).alias(name)
+                                  for name, column in texts.items()], listed[language].alias("listed"))
+             for language in vocabulary}
+    adverts = job_adverts.select("uniq_id", *[flags.alias(rules.column_name(lang)) for lang, flags in found.items()]) \
+        .dropDuplicates(["uniq_id"])
+
+    def counts(language: str) -> Column:
+        flags = F.col(rules.column_name(language))
+        anywhere = flags["in_title"] | flags["in_skills"] | flags["in_description"]
+        return F.struct(F.lit(language).alias("language"), *[F.count_if(flags[name]).alias(name) for name in texts],
+                        F.count_if(anywhere).alias("anywhere"),
+                        F.count_if(anywhere & ~flags["listed"]).alias("missed"))
+
+    return adverts.agg(F.array(*map(counts, vocabulary)).alias("counts")).select(F.inline("counts"))

@@ -326,6 +326,11 @@ def languages_by_state(spark, folder):
     return coverage.languages_by_state(t.questions, t.qa_users, t.job_adverts)
 
 
+def languages_named_in_adverts(spark, folder):
+    """How many adverts name each language, and how many of them whole-skill matching misses."""
+    return technologies.languages_named_in_adverts(Tables(spark, folder).job_adverts)
+
+
 def compare_sources(spark, folder):
     return reshape.compare_sources(_all_counts(spark, folder))
 

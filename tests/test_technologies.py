@@ -26,3 +26,17 @@ def test_repeated_listings_keep_the_weights(spark, sf0001):
     once = weights(listings)
     assert once and once == weights(listings.unionByName(listings))
     assert all(0 <= weighted <= mentions + 1e-6 for mentions, weighted in once.values())
+
+
+def test_languages_are_named_as_whole_words(spark):
+    # Made-up adverts.
+    adverts = spark.createDataFrame([
+        ("1", "C/C++ Developer", "sql server", "Objective-C"), ("1", "C/C++ Developer", "sql server", "Objective-C"),
+        ("2", "C2C only", " SQL ,x", "Objective-C++ and PYTHON."), ("3", None, None, None)],
+        "uniq_id string, job_title string, sector string, job_description string")
+    found = {r.language: tuple(r)[1:] for r in technologies.languages_named_in_adverts(adverts).collect()}
+    assert len(found) == 10
+    assert {language: n for language, n in found.items() if any(n)} == {
+        "c": (1, 0, 0, 1, 1), "c++": (1, 0, 0, 1, 1), "sql": (0, 2, 0, 2, 1),
+        "objective-c": (0, 0, 1, 1, 1), "python": (0, 0, 1, 1, 1)}
+    assert technologies.languages_named_in_adverts(adverts.limit(0)).count() == 10
