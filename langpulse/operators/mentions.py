@@ -45,6 +45,10 @@ def unpivot_counts(df: DataFrame, keys: Sequence[str], counts: Mapping[str, str]
     )
 
 
+def _named(columns: Mapping[str, Column] | None) -> list[Column]:
+    return [column.alias(name) for name, column in (columns or {}).items()]
+
+
 # ---------------------------------------------------------------- commits
 
 
@@ -58,7 +62,7 @@ def us_commit_rows(commit_log: DataFrame, offsets: Mapping[int, str] = rules.US_
 def commit_mentions(commit_log: DataFrame, repo_languages: DataFrame | None,
                     offsets: Mapping[int, str] = rules.US_OFFSET_ZONES,
                     vocabulary: Sequence[str] = rules.TRACKED_LANGUAGES,
-                    pairs: DataFrame | None = None) -> DataFrame:
+                    pairs: DataFrame | None = None, carry: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per tracked language of each (US commit row, repository element).
 
     The commit rows are joined with distinct (repository, language) pairs.
@@ -67,17 +71,18 @@ def commit_mentions(commit_log: DataFrame, repo_languages: DataFrame | None,
     splits the partition of a repository holding a large share of the
     commit rows, instead of leaving it to one task.  ``pairs`` may pass
     already materialised pairs (see ``extracts.tracked_repo_language_pairs``)
-    instead of ``repo_languages``.
+    instead of ``repo_languages``, and ``carry`` further columns of the commit
+    rows to keep, by name.
     """
     rows = us_commit_rows(commit_log, offsets).select(
-        "commit",
+        "commit", *_named(carry),
         F.explode("repo_name").alias("repo"),
         dates.event_date(F.col("author.date")).alias("event_date"),
         places.offset_zone(F.col("author.tz_offset"), offsets).alias("timezone"),
     )
     if pairs is None:
         pairs = extracts.tracked_repo_language_pairs(repo_languages, vocabulary)
-    return rows.join(pairs, "repo").select("commit", "repo", "event_date", "timezone", "language")
+    return rows.join(pairs, "repo").select("commit", "repo", "event_date", "timezone", "language", *(carry or ()))
 
 
 def us_repo_day_counts(commit_log: DataFrame, offsets: Mapping[int, str] = rules.US_OFFSET_ZONES,
@@ -149,7 +154,7 @@ def question_tag_hits(questions: DataFrame) -> DataFrame:
     return distinct.select("id", hits.alias("hits")).where(F.size("hits") > 0)
 
 
-def _question_tags(questions: DataFrame, *columns: str, start: str = rules.PERIOD_START,
+def _question_tags(questions: DataFrame, *columns: str | Column, start: str = rules.PERIOD_START,
                    end: str = rules.PERIOD_END) -> DataFrame:
     """One row per tag of each period question with an asker (repeated rows kept)."""
     owned = extracts.question_rows(questions, start, end).where(F.col("owner_user_id").isNotNull())
@@ -161,22 +166,23 @@ def _question_tags(questions: DataFrame, *columns: str, start: str = rules.PERIO
 
 
 def question_mentions(questions: DataFrame, qa_users: DataFrame | None,
-                      askers: DataFrame | None = None) -> DataFrame:
+                      askers: DataFrame | None = None, carry: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per tag hit of a period question whose asker looks US-located.
 
     Hits are found before the join, and tags without any are dropped, so only
     matched tags are shuffled.  ``askers`` may pass an already materialised
-    ``extracts.user_zones`` table instead of ``qa_users``.
+    ``extracts.user_zones`` table instead of ``qa_users``, and ``carry`` further
+    columns of the questions to keep, by name.
     """
-    tags = _question_tags(questions, "id")
+    tags = _question_tags(questions, "id", *_named(carry))
     hits = matching.repeat_hits(matching.tag_hit_counts(F.col("tag")))
     matched = tags.select(F.col("id").alias("question_id"), "event_date", "owner_user_id",
-                          hits.alias("hits")).where(F.size("hits") > 0)
+                          hits.alias("hits"), *(carry or ())).where(F.size("hits") > 0)
     if askers is None:
         askers = extracts.user_zones(qa_users)
     askers = askers.withColumnRenamed("id", "owner_user_id")
     return matched.join(askers, "owner_user_id").select(
-        "question_id", "event_date", "timezone", F.explode("hits").alias("language")
+        "question_id", "event_date", "timezone", F.explode("hits").alias("language"), *(carry or ())
     )
 
 
@@ -211,11 +217,12 @@ def question_mention_counts(questions: DataFrame, qa_users: DataFrame, scope: Sc
 
 def job_rows(job_adverts: DataFrame, state_zones: DataFrame,
              vocabulary: Sequence[str] = rules.TRACKED_LANGUAGES,
-             aliases: Mapping[str, str] = rules.JOB_ALIASES, period: tuple[str, str] | None = None) -> DataFrame:
+             aliases: Mapping[str, str] = rules.JOB_ALIASES, period: tuple[str, str] | None = None,
+             carry: Mapping[str, Column] | None = None) -> DataFrame:
     """Every advert row with a valid date, in the period if one is given (repeats kept): date, zone and flags."""
     flags = matching.language_flags(F.col("sector"), vocabulary, aliases)
     parsed = job_adverts.select(
-        "uniq_id", "location",
+        "uniq_id", "location", *_named(carry),
         dates.parse_us_date(F.col("date_added")).alias("event_date"),
         *[flag.alias(rules.column_name(lang)) for lang, flag in flags.items()],
     ).where(F.col("event_date").between(*map(F.lit, period)) if period else F.col("event_date").isNotNull())
@@ -224,13 +231,17 @@ def job_rows(job_adverts: DataFrame, state_zones: DataFrame,
 
 def job_mentions(job_adverts: DataFrame, state_zones: DataFrame,
                  vocabulary: Sequence[str] = rules.TRACKED_LANGUAGES,
-                 aliases: Mapping[str, str] = rules.JOB_ALIASES) -> DataFrame:
-    """One row per tracked language named in an advert's skills (at most once each)."""
-    rows = job_rows(job_adverts, state_zones, vocabulary, aliases)
+                 aliases: Mapping[str, str] = rules.JOB_ALIASES,
+                 carry: Mapping[str, Column] | None = None) -> DataFrame:
+    """One row per tracked language named in an advert's skills (at most once each).
+
+    ``carry`` names further columns of the adverts to keep.
+    """
+    rows = job_rows(job_adverts, state_zones, vocabulary, aliases, carry=carry)
     flags = {lang: F.col(rules.column_name(lang)) for lang in vocabulary}
     return rows.select(
         "uniq_id", "event_date", "timezone",
-        F.explode(matching.flag_slots(flags)).alias("language"),
+        F.explode(matching.flag_slots(flags)).alias("language"), *(carry or ()),
     ).where(F.col("language").isNotNull())
 
 

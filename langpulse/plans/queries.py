@@ -7,14 +7,30 @@ final column layout and row order.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from langpulse import rules
 from langpulse.functions import dates, matching, places
-from langpulse.operators import analysis, coverage, extracts, mentions, reports, reshape, technologies, wide
+from langpulse.operators import (
+    analysis,
+    coverage,
+    extracts,
+    forecast,
+    forks,
+    mentions,
+    people,
+    reports,
+    reshape,
+    technologies,
+    wide,
+)
 from langpulse.operators.joins import bounded_broadcast
 from langpulse.scope import STUDY, Scope, plain_scope
+from langpulse.sources.intermediate import saved
 from langpulse.sources.tables import Tables
 
 
@@ -422,3 +438,46 @@ def question_tag_hits_clean_by_day(spark, folder):
 def technology_growth(spark, folder):
     t = Tables(spark, folder)
     return technologies.technology_growth(t.commit_log, t.repo_languages, t.questions, t.job_adverts)
+
+
+# ------------------------------------------------- people, forks and outlook
+
+
+def people_by_language(spark, folder):
+    """People and employers behind each language, from day summaries that are written first.
+
+    The summaries stay in the shared folder; ``people.people_by_period`` reads them again.
+    """
+    return people.people_by_period(saved(people.day_people(Tables(spark, folder)), "day-people"))
+
+
+def language_switches(spark, folder):
+    t = Tables(spark, folder)
+    return people.language_switches(t.commit_log, t.repo_languages)
+
+
+def fork_families(spark, folder):
+    return forks.fork_families(Tables(spark, folder).commit_log)
+
+
+def _december(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The forecast of December 2016 and its errors by source."""
+    month = dt.date(2016, 12, 1), dt.date(2016, 12, 31)
+    counts = saved(_all_counts(spark, folder).groupBy("source", "language", "event_date").agg(F.sum("n").alias("n")),
+                   "day-counts")
+    expected = forecast.forecast_mentions(counts, *month)
+    return expected, forecast.forecast_errors(counts, expected, forecast.plain_forecast(counts, *month))
+
+
+def mention_forecast(spark, folder):
+    """Each language's expected mentions per day of December 2016; logs how far they miss, by source."""
+    expected, errors = _december(spark, folder)
+    for row in errors.orderBy("source").collect():  # one row for each source
+        logging.getLogger(__name__).info("%s: squared error %.0f, plain forecast %.0f", row.source,
+                                         row.squared_error, row.plain_squared_error)
+    return expected
+
+
+def mention_forecast_errors(spark, folder):
+    """The squared errors of the December forecast and of a plain one, by source."""
+    return _december(spark, folder)[1]
