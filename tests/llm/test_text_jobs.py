@@ -143,8 +143,14 @@ def test_language_model_base_scores_and_probabilities(spark, odd_docs, no_docs):
     assert context_mixing.score_texts(no_docs, F.lit(True)).count() == 0
 
 
+def all_context_counts(words):
+    """Steps of every kind of context, and their counts."""
+    return tuple(map(np.concatenate, zip(context_mixing.short_counts(words), context_mixing.beginning_counts(words),
+                                         strict=True)))
+
+
 def test_spelling_model_sums_to_one_over_next_bytes():
-    model = context_mixing.SpellingModel(context_mixing.context_counts([b"the", b"then", b"there", b"an"]))
+    model = context_mixing.SpellingModel(all_context_counts([b"the", b"then", b"there", b"an"]))
     model.learn([b"the", b"then", b"there"])
     first = np.exp(model.log_probability([bytes([b]) for b in range(256) if b != 32]))
     assert first.sum() < 1 and model.log_probability([b"them"])[0] > model.log_probability([b"zqxj"])[0]
@@ -159,22 +165,37 @@ def test_known_words_score_alike_in_and_outside_the_lexicon(spark, monkeypatch):
     assert score() == pytest.approx(whole)
 
 
-def test_spelling_learns_from_every_word(spark):
+@pytest.mark.parametrize("shared_steps", [context_mixing.SHARED_STEPS, 50])
+def test_spelling_learns_from_every_word(spark, monkeypatch, shared_steps):
+    monkeypatch.setattr(context_mixing, "PART_WORDS", 8_000)
+    monkeypatch.setattr(context_mixing, "SHARED_STEPS", shared_steps)
     words = [f"{i * 7919 % 1_000_003:x}" for i in range(30_000)]
     texts = spark.createDataFrame([(" ".join(words), True), ("unmet", False)], "text string, learned boolean")
     vocabulary = context_mixing.count_words(texts).where(F.col("hash") != context_mixing.END)
-    parts = vocabulary.withColumn("part", F.pmod("hash", F.lit(4))).cache()
-    contexts = context_mixing._part_contexts(parts)
-    steps, n = context_mixing.context_counts([w.encode() for w in words])
+    parts, shared = context_mixing._parts(vocabulary).cache(), context_mixing.shared_steps(vocabulary)
+    steps, n = all_context_counts([w.encode() for w in words])
     total = dict(zip(steps.tolist(), n.tolist(), strict=True))
-    others, words_of = contexts.toPandas(), parts.toPandas()
-    for part in range(4):
-        model = context_mixing._part_model(words_of[words_of.part == part], others[others.part == part])
-        assert np.diff(model.sums).tolist() == [total[step] for step in model.steps.tolist()]
-    _, outcomes = context_mixing.merged_mixer(parts, contexts)
+    words_of = parts.toPandas()
+    assert words_of["part"].nunique() == 4 and len(words_of) == 30_001
+    for _, part in words_of.groupby("part"):
+        model = context_mixing._part_model(part, shared)
+        found = list(zip(model.steps.tolist(), np.diff(model.sums).tolist(), strict=True))
+        own = {step for step, _ in found if step >= context_mixing.FIRST_BEGINNING}
+        assert all(n == total[step] for step, n in found if shared[2] or step in own)
+        assert len(found) == len(dict(found)) and sorted(found) == found
+    assert shared[2] == (shared_steps > 50) and len(shared[0]) <= shared_steps
+    _, outcomes = context_mixing.merged_mixer(parts, spark.sparkContext.broadcast(shared))
     assert outcomes.sum() == 8 * sum(len(w) + 1 for w in words)
 
 
+def test_words_with_one_beginning_are_dealt_to_several_parts(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "PART_WORDS", 500)
+    texts = spark.createDataFrame([(" ".join(f"prefix{i}" for i in range(5_000)), True)], "text string, learned boolean")
+    parts = context_mixing._parts(context_mixing.count_words(texts).where(F.col("hash") != context_mixing.END))
+    sizes = [r["count"] for r in parts.groupBy("part").count().collect()]
+    assert sum(sizes) == 5_000 and max(sizes) < 2_500
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = [(i, [float(x) for x in rng.integers(-3, 4, 6) / 4]) for i in range(400)]
