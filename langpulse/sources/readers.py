@@ -52,15 +52,59 @@ def read_csv_positional(spark: SparkSession, path: str, schema: T.StructType,
     return _typed(rows, schema)
 
 
+def _quoted_records(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    """The records of CSV files as ``text``, and whether each is the ``first`` of its file.
+
+    Quoted fields may hold line breaks.  A large file is read in blocks, by many
+    tasks: a line break ends a record if the quotes before it in the file are
+    even in number.  Only records that lie across the edge of a block are put
+    together apart.
+    """
+    text = F.decode(F.col("value").cast("binary"), encoding)
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), text.alias("text")) \
+        .withColumn("quotes", F.length("text") - F.length(F.replace("text", F.lit('"'), F.lit(""))))
+
+    def quotes_before(window):
+        return F.coalesce(F.sum("quotes").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    blocks = lines.groupBy("file", "block").agg(F.sum("quotes").alias("quotes")) \
+        .select("file", "block", quotes_before(Window.partitionBy("file").orderBy("block")).alias("earlier"))
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    # Record 0 of a block is the rest of a record that began in an earlier one.
+    numbered = lines.join(F.broadcast(blocks), ["file", "block"]) \
+        .withColumn("starts", (F.col("earlier") + quotes_before(in_block)) % 2 == 0) \
+        .where(~F.col("starts") | ~F.col("text").isin("", "\r")) \
+        .withColumn("record", F.sum(F.col("starts").cast("long")).over(in_block))
+
+    def joined(rows: DataFrame, keys: list[str], order: list[str], *more) -> DataFrame:
+        parts = F.array_sort(F.collect_list(F.struct(*order, "text")))
+        return rows.groupBy(*keys).agg(F.array_join(F.transform(parts, lambda part: part.text), "\n").alias("text"), *more)
+
+    pieces = joined(numbered, ["file", "block", "record"], ["line"], F.sum("quotes").alias("quotes")) \
+        .withColumn("first", (F.col("block") == 0) & (F.col("record") == 1))
+    across = (F.col("record") == 0) | (F.col("quotes") % 2 == 1)
+    begun = F.sum((F.col("record") > 0).cast("long")).over(Window.partitionBy("file").orderBy("block", "record"))
+    mended = joined(pieces.where(across).withColumn("begun", begun), ["file", "begun"], ["block", "record"],
+                    F.max("first").alias("first"))
+    return pieces.where(~across).select("text", "first").unionByName(mended.select("text", "first"))
+
+
 def read_latin1_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """ISO-8859-1 CSV with a header and quoted multi-line fields; selects columns by name.
 
     An unquoted empty field is NULL and a quoted one is empty text: no field
     can hold the control character that is named as the only text for NULL.
+    Quotes stand around whole fields only, and doubled within them.
     """
-    raw = spark.read.options(header=True, multiLine=True, encoding="ISO-8859-1", nullValue="\u0001",
-                             **CSV_QUOTING).csv(path)
-    return raw.select(*[F.col(f"`{c}`") for c in columns])
+    options = {"multiLine": True, "nullValue": "\u0001", **CSV_QUOTING}
+    names = spark.read.options(header=True, encoding="ISO-8859-1", **options).csv(path).columns
+    records = _quoted_records(spark, path, "ISO-8859-1").where(~F.col("first"))
+    fields = F.from_csv(F.regexp_replace("text", r"\r\z", ""), ", ".join(f"_{i} string" for i in range(len(names))),
+                        {**options, "multiLine": "true", "lineSep": "\n"})
+    return records.select(fields.alias("fields")).select("fields.*").toDF(*names) \
+        .select(*[F.col(f"`{c}`") for c in columns])
 
 
 # ((bucket, 'language'), n): bucket is quoted text or a bare integer.

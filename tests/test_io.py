@@ -106,6 +106,27 @@ def test_latin1_scan_keeps_empty_text_apart_from_null(spark, tmp_path):
     assert [tuple(r) for r in rows] == [("", "x"), (None, "é\nz")]
 
 
+def test_latin1_scan_reads_one_file_in_many_blocks(spark, tmp_path):
+    """Blocks of 64 bytes cut records, quoted line breaks and doubled quotes anywhere."""
+    # Made-up adverts; some fields are longer than a block, and blank lines stand between records.
+    rows = [(str(i), None if i % 7 == 0 else "", 'é "q"\r\n,\n\n' * (i % 13)) for i in range(200)]
+    quoted = lambda field: "" if field is None else '"' + field.replace('"', '""') + '"'
+    text = '"id","no\nte","text"\n' + "\n".join(",".join(map(quoted, row)) + "\n" * (row[0] == "5") for row in rows)
+    (tmp_path / "rows.csv").write_bytes(text.encode("latin-1"))
+    settings = {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        read = readers.read_latin1_csv(spark, str(tmp_path / "rows.csv"), ["id", "no\nte", "text"])
+        assert sorted(map(tuple, read.collect()), key=lambda row: int(row[0])) == rows
+        assert spark.read.text(str(tmp_path / "rows.csv")).rdd.getNumPartitions() > 100
+        assert len(read.inputFiles()) == 1 and "Scan text" in read._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_count_lines_find_languages_in_any_case_and_reject_the_rest(spark):
     schema = "bucket string, language string, n long"
     lines = spark.createDataFrame([("01/03/2016", "C++", 5), ("1/3/16", "c#", 2)], schema)
