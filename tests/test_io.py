@@ -134,3 +134,10 @@ def test_count_lines_find_languages_in_any_case_and_reject_the_rest(spark):
     assert (row.cpp, row.c_sharp, row.java) == (5, 2, 0)
     with pytest.raises(Exception, match="13/45/2016"):
         conversions.day_report_from_lines(spark.createDataFrame([("13/45/2016", "c", 1)], schema)).collect()
+
+
+def test_intermediate_tables_are_packed_tightly(spark):
+    from langpulse.sources.intermediate import saved
+
+    kept = saved(spark.range(10), "numbers")
+    assert kept.count() == 10 and all(name.endswith(".zstd.parquet") for name in kept.inputFiles())
