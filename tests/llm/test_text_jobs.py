@@ -126,6 +126,22 @@ def test_toxicity_generalises_to_new_spellings():
     assert toxicity.train([], np.zeros(0)).score("x") == pytest.approx(0.5)
 
 
+@pytest.mark.parametrize("seed", [7, 1, 2])
+def test_toxicity_training_withstands_texts_of_one_word(seed):
+    # Made-up harmless words stand for toxic ones; every twentieth text is one word with a label by chance.
+    rng = np.random.default_rng(0)
+    plain = [f"w{a}{b}" for a in "abcdefgh" for b in "klmnopqr"]
+    toxic = np.arange(600) % 3 == 0
+    texts = [" ".join(rng.choice(plain, 60)) + " grumblefish" * int(y) for y in toxic]
+    for i in range(0, 600, 20):
+        texts[i], toxic[i] = plain[i % 64], i % 4 < 2
+    for i in range(1, 600, 20):
+        texts[i], toxic[i] = "grumblefish", i % 4 < 2
+    model = toxicity.train(texts, toxic, bits=14, seed=seed)
+    clean = [" ".join(rng.choice(plain, 60)) for _ in range(50)]
+    assert all(model.score(text) < 0.3 < model.score(f"{text} grumblefish") for text in clean)
+
+
 def test_language_model_base_scores_and_probabilities(spark, odd_docs, no_docs):
     from collections import Counter
 
