@@ -7,7 +7,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from langpulse.llm import context_mixing, fingerprints, licenses, mixing, toxicity, vector_search, warc
+from langpulse.llm import (
+    context_mixing,
+    fingerprints,
+    licenses,
+    mixing,
+    toxicity,
+    vector_search,
+    warc,
+    word_prediction,
+)
 
 
 def test_mixture_holds_its_weights(spark):
@@ -269,3 +278,42 @@ def test_warc_records_refer_to_their_response(spark):
     assert text.block_digest == warc.digest(text.content.encode())
     assert [r.content_length for r in empty][0] == 0 and "WARC-Refers-To" not in empty[0].headers
     assert warc.derive_records(responses.where("false")).count() == 0
+
+
+def test_words_are_predicted_from_the_words_before_them(spark):
+    """The same words cost less in an order met in training; both texts are held out."""
+    rng = np.random.default_rng(3)
+    words = np.array([f"w{i}" for i in range(40)])
+    passage = " ".join(words)
+    rows = [(i, passage if i % 3 == 0 else " ".join(rng.permutation(words))) for i in range(60)]
+    rows += [(100, passage), (101, " ".join(rng.permutation(words)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {r.doc_id: r for r in context_mixing.score_texts(docs, F.col("doc_id") < 100).collect()}
+    assert score[100].base_score == pytest.approx(score[101].base_score)
+    assert score[100].score > 0.7 * score[101].score
+
+
+def test_places_are_counted_by_context_and_bits():
+    """Counts behind every predicted bit equal those of a plain loop."""
+    rng = np.random.default_rng(4)
+    numbers = np.sort(rng.integers(1, 40, 300))[::-1]
+    context, learned = rng.integers(0, 5, 300), rng.random(300) < 0.8
+    below = np.concatenate([[0], np.cumsum(np.bincount(numbers[learned], minlength=41))])
+    path, size = word_prediction._paths(numbers)
+    going = [300] * 6 + [int((size >= k).sum()) for k in range(1, 6)]
+    after = word_prediction._met_after(context, path, learned, going)
+    anywhere = word_prediction._met_anywhere(numbers, size, below, going)
+    codes = [f"{s:05b}{n:b}"[:5] + f"{n:b}"[1:] for s, n in zip(size, numbers, strict=True)]
+    for bits, (near, total) in enumerate(zip(after, anywhere, strict=True)):
+        for i in range(going[bits]):
+            like = np.array([c[:bits] == codes[i][:bits] for c in codes]) & learned
+            assert total[i] == like.sum() and near[i] == (like & (context == context[i])).sum()
+
+
+def test_scores_do_not_depend_on_how_texts_are_dealt(spark, monkeypatch):
+    texts = [(i, f"a{i % 7} b{i % 5} c{i % 3} a{i % 2}") for i in range(200)] + [(200, None), (201, "")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    score = lambda d: {r.doc_id: r.score for r in context_mixing.score_texts(d, F.col("doc_id") % 10 > 0).collect()}
+    whole = score(docs)
+    monkeypatch.setattr(context_mixing, "FLUSH_TOKENS", 20)
+    assert score(docs.repartition(5)) == pytest.approx(whole, abs=0.01) and len(whole) == 202
